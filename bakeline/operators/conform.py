@@ -15,6 +15,7 @@ from ..functions.text import (
     clean_header, detect_delimiter, na_to_null, split_fields, strip_whitespace, unquote)
 from ..schema import DEFAULT_TIMEZONE
 from ..session import ship_package
+from .joins import join_lookup, materialize
 from ..sources.uploads import CSV_NAME, data_lines, header_lines
 
 # Accepted header spellings, after cleaning, for each target column.
@@ -98,7 +99,8 @@ _CELL_TARGETS = ("sale_day_manual", "created_at", "item_name", "item_variation_n
                  "category_name", "variation_id", "quantity")
 
 
-def line_cells(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+def line_cells(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
+               layouts: DataFrame | None = None) -> DataFrame:
     """Every data line of every CSV upload with a header, split by its file's delimiter,
     with the cells of the mapped columns (unquoted, NA tokens as NULL) and the sale day.
 
@@ -106,23 +108,26 @@ def line_cells(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE) -
     column; ``sale_day`` is its parsed date (NULL when missing or unparsable). Each step
     adds a column, so every expression is evaluated once per line.
     """
-    layouts = file_layouts(files, lines)
-    df = (data_lines(lines).join(layouts, "file_id")
-          .withColumn("fields", split_fields(F.col("line"), F.col("delimiter"))))
+    if layouts is None:
+        layouts = materialize(file_layouts(files, lines))
+    lookup = layouts.drop("headers")
+    # Unquoting and NA tokens are applied to the whole field array in one higher-order
+    # expression, which keeps the generated code of this wide stage small.
+    cells = F.transform(split_fields(F.col("line"), F.col("delimiter")),
+                        lambda x: na_to_null(unquote(x)))
+    df = join_lookup(data_lines(lines), lookup, ["file_id"], spread="line_no")
     df = df.select(
         "file_id", "line_no", "n_fields",
-        F.size("fields").alias("line_fields"),
         F.col(_pos("sale_day_manual")).isNotNull().alias("has_day"),
         F.col(_pos("created_at")).isNotNull().alias("has_created_at"),
         F.col(_pos("item_name")).isNotNull().alias("has_item_name"),
         F.col(_pos("quantity")).isNotNull().alias("has_quantity"),
-        *[F.get(F.col("fields"), F.col(_pos(t))).alias(f"{t}_field") for t in _CELL_TARGETS])
-    df = df.select("*", *[unquote(F.col(f"{t}_field")).alias(f"{t}_text")
-                          for t in _CELL_TARGETS])
+        *[F.col(_pos(t)) for t in _CELL_TARGETS],
+        cells.alias("cells"))
     df = df.select(
-        "file_id", "line_no", "n_fields", "line_fields", "has_day", "has_created_at",
-        "has_item_name", "has_quantity",
-        *[na_to_null(F.col(f"{t}_text")).alias(f"{t}_raw") for t in _CELL_TARGETS])
+        "file_id", "line_no", "n_fields", F.size("cells").alias("line_fields"),
+        "has_day", "has_created_at", "has_item_name", "has_quantity",
+        *[F.get(F.col("cells"), F.col(_pos(t))).alias(f"{t}_raw") for t in _CELL_TARGETS])
     df = df.withColumn("day_raw", F.when(F.col("has_day"), F.col("sale_day_manual_raw"))
                        .otherwise(F.col("created_at_raw")))
     df = with_sale_day(df, "sale_day_manual_raw", "parsed_day")
@@ -159,7 +164,7 @@ def coerce_quantity_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def upload_validation(files: DataFrame, lines: DataFrame, cells: DataFrame | None = None,
-                      tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+                      tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None) -> DataFrame:
     """Accept or reject every upload, naming the first rule that fails.
 
     Rules in order: ``bad_name`` (not '.csv'), ``surplus_field`` (a data line with more
@@ -168,9 +173,11 @@ def upload_validation(files: DataFrame, lines: DataFrame, cells: DataFrame | Non
     unparsable; ``bad_days`` quotes the first five such cells by line). A header-only
     file is accepted.
     """
+    if layouts is None:
+        layouts = materialize(file_layouts(files, lines))
     if cells is None:
-        cells = line_cells(files, lines, tz)
-    layouts = file_layouts(files, lines).select(
+        cells = line_cells(files, lines, tz, layouts)
+    layouts = layouts.select(
         "file_id", "n_fields",
         *[F.col(_pos(t)).isNotNull().alias(f"has_{t}") for t in
           ("sale_day_manual", "created_at", "item_name", "quantity")])
@@ -235,7 +242,8 @@ def rejection_message(validation: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None = None,
-                tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+                tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None,
+                cells: DataFrame | None = None) -> DataFrame:
     """Clean sale rows of every accepted upload, one per (file, day, item, variation id).
 
     Names are trimmed of Unicode whitespace (case and accents kept); a missing
@@ -243,9 +251,12 @@ def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None
     gives 0; lines without an item name are dropped. Among a file's lines with the same
     key the last by ``line_no`` wins and quantities are not summed.
     """
-    cells = line_cells(files, lines, tz)
+    if layouts is None:
+        layouts = materialize(file_layouts(files, lines))
+    if cells is None:
+        cells = line_cells(files, lines, tz, layouts)
     if validation is None:
-        validation = upload_validation(files, lines, cells, tz)
+        validation = materialize(upload_validation(files, lines, cells, tz, layouts))
     keyed = cells.select(
         "file_id", "line_no",
         F.col("sale_day").alias("sale_day_manual"),
@@ -261,10 +272,21 @@ def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None
                .agg(last.alias("w"), F.max(F.col("item_name").isNotNull()).alias("named"))
                .filter("named"))
     accepted = validation.filter("accepted").select("file_id")
-    rows = per_key.join(accepted, "file_id", "left_semi")
+    rows = join_lookup(per_key, accepted, ["file_id"], how="left_semi", spread="item_name")
     return rows.select(
         "file_id", F.col("w.line_no").alias("line_no"), "sale_day_manual", "item_name",
         strip_whitespace(F.col("w.item_variation_name_raw")).alias("item_variation_name"),
         strip_whitespace(F.col("w.category_name_raw")).alias("category_name"),
         "variation_id",
         coerce_quantity(F.col("w.quantity_raw")).alias("quantity"))
+
+
+def conform_uploads(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(layouts, validation, sales) of a set of uploads. The small per-file tables are
+    materialized once, so every later plan reuses them."""
+    layouts = materialize(file_layouts(files, lines))
+    cells = line_cells(files, lines, tz, layouts)
+    validation = materialize(upload_validation(files, lines, cells, tz, layouts))
+    sales = parse_sales(files, lines, validation, tz, layouts, cells)
+    return layouts, validation, sales
