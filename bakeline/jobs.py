@@ -278,3 +278,23 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = TableSet(spark, folder)
     batch = ingest.prepare_uploads(t.upload_files, t.upload_lines)
     return ingest.run_counts(batch.validation, batch.sales, batch.files, t.weather_fetches)
+
+
+# Forecast and fetch ------------------------------------------------------------------
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand forecast per row of the enriched sales table, last four weeks held out."""
+    from .plans.forecast import sales_forecast as forecast
+    return forecast(TableSet(spark, folder).daily_items_sale)
+
+
+def weather_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather responses for the request ranges of every accepted upload: served from
+    earlier landed responses where possible, otherwise requested (here with the
+    offline fetcher, which records each such range as failed)."""
+    from .schema import DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE
+    t = TableSet(spark, folder)
+    chunks = weather.date_chunks(_sales(t))
+    return weather_source.fetch_with_cache(
+        chunks, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE,
+        landed=t.weather_fetches, fetcher=weather_source.offline_fetcher(), pause_s=0.0)

@@ -99,3 +99,78 @@ def apply_weather(table: DataFrame, daily: DataFrame) -> DataFrame:
     """Overwrite the four weather columns of every row on a day that has a daily
     weather row, NULLs included; other days keep their values."""
     return set_by_day(table, daily.select("day", *WEATHER_COLUMNS), WEATHER_COLUMNS)
+
+
+def _daily_weather_sql(where: str, by: str = "") -> str:
+    """Daily rollup as plain SQL (DuckDB dialect) over ``weather_fetches`` rows matching
+    ``where``, grouped by ``by`` (a column list ending in a comma, or empty). Means and
+    sums use integer millionths and round half away from zero."""
+    key = f"{by} day"
+    return f"""
+WITH p AS (
+  SELECT fetch_id, job_id, fetched_at, json_extract(payload, '$.hourly') AS h
+  FROM weather_fetches
+  WHERE payload IS NOT NULL AND error IS NULL AND ({where})),
+i AS (
+  SELECT fetch_id, job_id, fetched_at, h,
+         unnest(range(CAST(coalesce(json_array_length(h, '$.time'), 0) AS BIGINT))) AS i
+  FROM p WHERE h IS NOT NULL),
+hd AS (
+  SELECT fetch_id, job_id, fetched_at,
+    CAST(CAST(json_extract_string(h, '$.time[' || i || ']') AS TIMESTAMP) AS DATE) AS day,
+    CAST(json_extract_string(h, '$.temperature_2m[' || i || ']') AS DOUBLE) AS t,
+    CAST(json_extract_string(h, '$.relative_humidity_2m[' || i || ']') AS DOUBLE) AS u,
+    CAST(json_extract_string(h, '$.precipitation[' || i || ']') AS DOUBLE) AS r,
+    CAST(trunc(CAST(json_extract_string(h, '$.weathercode[' || i || ']') AS DOUBLE))
+         AS INTEGER) AS c
+  FROM i WHERE json_extract_string(h, '$.time[' || i || ']') IS NOT NULL),
+cand AS (SELECT DISTINCT {key}, fetch_id, fetched_at FROM hd),
+win AS (
+  SELECT {key}, fetch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, fetch_id DESC)
+           AS rn FROM cand) WHERE rn = 1),
+sel AS (SELECT hd.* FROM hd JOIN win USING ({key}, fetch_id)),
+agg AS (
+  SELECT {key},
+    sum(CAST(round(t * 1000000) AS HUGEINT)) AS ts, count(t) AS tn,
+    sum(CAST(round(u * 1000000) AS HUGEINT)) AS us, count(u) AS un,
+    coalesce(sum(CAST(round(r * 1000000) AS HUGEINT)), 0) AS rs
+  FROM sel GROUP BY {key}),
+modes AS (
+  SELECT {key}, c FROM (
+    SELECT {key}, c, row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, c ASC)
+           AS rn
+    FROM sel WHERE c IS NOT NULL GROUP BY {key}, c) WHERE rn = 1)
+SELECT {key}, modes.c AS weather_code,
+  CAST(CASE WHEN tn > 0 THEN sign(ts) * ((2 * abs(ts) + tn * 10000) // (2 * tn * 10000))
+       END / 100.0 AS DECIMAL(5,2)) AS temperature,
+  CAST(CASE WHEN un > 0 THEN sign(us) * ((2 * abs(us) + un * 10000) // (2 * un * 10000))
+       END / 100.0 AS DECIMAL(5,2)) AS humidity,
+  CAST(sign(rs) * ((2 * abs(rs) + 10000) // 20000) / 100.0 AS DECIMAL(6,2)) AS precipitation
+FROM agg LEFT JOIN modes USING ({key})
+"""
+
+
+def _apply_weather_sql(daily_sql: str, days_filter: str = "TRUE") -> str:
+    cols = ", ".join(
+        f"CASE WHEN d.day IS NOT NULL THEN d.{c} ELSE t.{c} END AS {c}" for c in WEATHER_COLUMNS)
+    return f"""
+WITH d AS ({daily_sql})
+SELECT t.sale_day_manual, t.item_name, t.item_variation_name, t.category_name,
+       t.variation_id, t.quantity, {cols}, t.is_holiday, t.is_local_event
+FROM daily_items_sale t
+LEFT JOIN (SELECT * FROM d WHERE {days_filter}) d ON t.sale_day_manual = d.day
+"""
+
+
+# Daily weather from all successful responses, latest response per day (DuckDB).
+DAILY_WEATHER_SQL = _daily_weather_sql("TRUE")
+
+# Daily weather per run from the run's own requests (DuckDB).
+MERGE_CHUNKS_SQL = _daily_weather_sql("job_id IS NOT NULL", by="job_id,")
+
+# The fact table with daily weather applied by day (DuckDB).
+APPLY_WEATHER_SQL = _apply_weather_sql(DAILY_WEATHER_SQL)
+
+# The fact table refreshed from the whole-table backfill requests (DuckDB).
+BACKFILL_ALL_SQL = _apply_weather_sql(_daily_weather_sql("job_id IS NULL"))

@@ -40,3 +40,11 @@ def sale_dow(table: DataFrame) -> DataFrame:
     return days.select("sale_day_manual",
                        sunday_first_weekday(F.col("sale_day_manual")).alias("sale_dow"),
                        monday_first_weekday(F.col("sale_day_manual")).alias("staging_dow"))
+
+
+# Both weekday numberings of each sale day (DuckDB dialect).
+SALE_DOW_SQL = """
+SELECT DISTINCT sale_day_manual, CAST(dayofweek(sale_day_manual) AS SMALLINT) AS sale_dow,
+  CAST(isodow(sale_day_manual) - 1 AS SMALLINT) AS staging_dow
+FROM daily_items_sale WHERE sale_day_manual IS NOT NULL
+"""

@@ -117,6 +117,81 @@ def weather_fetch(chunks: DataFrame, latitude: float, longitude: float, timezone
                 out.append((start, end, pd.Timestamp.now(tz="UTC"), status, error, payload))
                 if error is None and pause_s:
                     time.sleep(pause_s)
-            yield pd.DataFrame(out, columns=[f.name for f in FETCH_RESULT_SCHEMA.fields])
+            frame = pd.DataFrame(out, columns=[f.name for f in FETCH_RESULT_SCHEMA.fields])
+            frame["http_status"] = frame["http_status"].astype("Int32")
+            yield frame
 
     return ranges.mapInPandas(run, FETCH_RESULT_SCHEMA)
+
+
+def offline_fetcher(reason: str = "offline: archive service not reachable") -> Fetcher:
+    """A fetcher for runs without network access: every request fails with ``reason``
+    and the range is reported as failed."""
+
+    def fetch(latitude, longitude, timezone, start, end):
+        return None, reason, None
+
+    return fetch
+
+
+def cached_responses(landed: DataFrame, timezone: str) -> DataFrame:
+    """Latest successful landed response per requested range in ``timezone``:
+    ``(chunk_start, chunk_end, fetched_at, http_status, error, payload)``."""
+    ok = successful(landed).filter(F.col("timezone") == timezone)
+    latest = F.max_by(F.struct("fetched_at", "http_status", "error", "payload"),
+                      F.struct("fetched_at", "fetch_id"))
+    return (ok.groupBy(F.col("start_date").alias("chunk_start"),
+                       F.col("end_date").alias("chunk_end"))
+            .agg(latest.alias("r"))
+            .select("chunk_start", "chunk_end", "r.fetched_at",
+                    F.col("r.http_status").cast("int").alias("http_status"),
+                    "r.error", "r.payload"))
+
+
+def fetch_with_cache(chunks: DataFrame, latitude: float, longitude: float, timezone: str,
+                     landed: DataFrame | None = None, fetcher: Fetcher | None = None,
+                     pause_s: float = 0.4, max_parallel: int = 4) -> DataFrame:
+    """Responses for each distinct request range: served from earlier landed responses
+    when one exists for the same range, otherwise requested with ``fetcher``. Adds
+    ``source`` ('cache' or 'request')."""
+    ranges = chunks.select("chunk_start", "chunk_end").distinct()
+    cols = [f.name for f in FETCH_RESULT_SCHEMA.fields]
+    if landed is None:
+        missing, served = ranges, None
+    else:
+        cache = cached_responses(landed, timezone)
+        served = ranges.join(cache, ["chunk_start", "chunk_end"]).select(*cols)
+        missing = ranges.join(cache, ["chunk_start", "chunk_end"], "left_anti")
+    requested = weather_fetch(missing, latitude, longitude, timezone, fetcher, pause_s,
+                              max_parallel).withColumn("source", F.lit("request"))
+    if served is None:
+        return requested
+    return served.withColumn("source", F.lit("cache")).unionByName(requested)
+
+
+# Failed requests as plain SQL (DuckDB dialect).
+FAILED_CHUNKS_SQL = """
+SELECT fetch_id, job_id, start_date, end_date, CAST(http_status AS INTEGER) AS http_status,
+       error
+FROM weather_fetches WHERE error IS NOT NULL OR payload IS NULL
+"""
+
+# One row per hour of each payload (DuckDB dialect).
+WEATHER_EXPLODE_SQL = """
+WITH p AS (
+  SELECT fetch_id, json_extract(payload, '$.hourly') AS h
+  FROM weather_fetches WHERE payload IS NOT NULL),
+i AS (
+  SELECT fetch_id, h, unnest(range(CAST(coalesce(json_array_length(h, '$.time'), 0) AS BIGINT))) AS i
+  FROM p WHERE h IS NOT NULL)
+SELECT fetch_id,
+  CAST(json_extract_string(h, '$.time[' || i || ']') AS TIMESTAMP) AS time,
+  CAST(json_extract_string(h, '$.temperature_2m[' || i || ']') AS DOUBLE) AS temperature_2m,
+  CAST(json_extract_string(h, '$.relative_humidity_2m[' || i || ']') AS DOUBLE)
+      AS relative_humidity_2m,
+  CAST(json_extract_string(h, '$.precipitation[' || i || ']') AS DOUBLE) AS precipitation,
+  CAST(trunc(CAST(json_extract_string(h, '$.weathercode[' || i || ']') AS DOUBLE)) AS INTEGER)
+      AS weathercode
+FROM i
+WHERE json_extract_string(h, '$.time[' || i || ']') IS NOT NULL
+"""
