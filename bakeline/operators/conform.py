@@ -100,7 +100,8 @@ _CELL_TARGETS = ("sale_day_manual", "created_at", "item_name", "item_variation_n
 
 
 def line_cells(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
-               layouts: DataFrame | None = None) -> DataFrame:
+               layouts: DataFrame | None = None, only_files: DataFrame | None = None
+               ) -> DataFrame:
     """Every data line of every CSV upload with a header, split by its file's delimiter,
     with the cells of the mapped columns (unquoted, NA tokens as NULL) and the sale day.
 
@@ -115,7 +116,10 @@ def line_cells(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
     # expression, which keeps the generated code of this wide stage small.
     cells = F.transform(split_fields(F.col("line"), F.col("delimiter")),
                         lambda x: na_to_null(unquote(x)))
-    df = join_lookup(data_lines(lines), lookup, ["file_id"], spread="line_no")
+    data = data_lines(lines)
+    if only_files is not None:
+        data = data.join(only_files, "file_id", "left_semi")
+    df = join_lookup(data, lookup, ["file_id"], spread="line_no")
     df = df.select(
         "file_id", "line_no", "n_fields",
         F.col(_pos("sale_day_manual")).isNotNull().alias("has_day"),
@@ -163,43 +167,46 @@ def coerce_quantity_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
             .dropDuplicates(["file_id", "line_no"]))
 
 
-def upload_validation(files: DataFrame, lines: DataFrame, cells: DataFrame | None = None,
-                      tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None) -> DataFrame:
-    """Accept or reject every upload, naming the first rule that fails.
+def keyed_lines(cells: DataFrame) -> DataFrame:
+    """All data lines reduced to one row per (file, sale day, trimmed item name,
+    variation id): the last line's values (``w``), whether the item name is present,
+    the widest line and the number of lines. Lines with an unparsable day or no item
+    name form their own groups. Reduced map-side before the shuffle, so a hot key or a
+    huge file is combined per partition first."""
+    keyed = cells.select(
+        "file_id", "line_no", "line_fields",
+        F.col("sale_day").alias("sale_day_manual"),
+        strip_whitespace(F.col("item_name_raw")).alias("item_name"),
+        F.coalesce(F.col("variation_id_raw"), F.lit("NA")).alias("variation_id"),
+        "item_variation_name_raw", "category_name_raw", "quantity_raw")
+    last = F.max_by(F.struct("line_no", "item_variation_name_raw", "category_name_raw",
+                             "quantity_raw"), F.col("line_no"))
+    return keyed.groupBy("file_id", "sale_day_manual", "item_name", "variation_id").agg(
+        last.alias("w"),
+        F.max(F.col("item_name").isNotNull()).alias("named"),
+        F.max("line_fields").alias("max_line_fields"),
+        F.count(F.lit(1)).alias("n_lines"))
 
-    Rules in order: ``bad_name`` (not '.csv'), ``surplus_field`` (a data line with more
-    fields than the header), ``missing_columns`` (no day or created_at, no item name or
-    no quantity; ``missing`` lists them), ``bad_day`` (a data line whose day is NULL or
-    unparsable; ``bad_days`` quotes the first five such cells by line). A header-only
-    file is accepted.
-    """
-    if layouts is None:
-        layouts = materialize(file_layouts(files, lines))
-    if cells is None:
-        cells = line_cells(files, lines, tz, layouts)
-    layouts = layouts.select(
+
+def file_stats(keyed: DataFrame) -> DataFrame:
+    """Per file: the widest data line and the number of lines with a bad day."""
+    bad = F.when(F.col("sale_day_manual").isNull(), F.col("n_lines")).otherwise(F.lit(0))
+    return keyed.groupBy("file_id").agg(
+        F.max("max_line_fields").alias("max_line_fields"),
+        F.sum(bad).alias("n_bad_days"))
+
+
+def _verdict_columns(layouts: DataFrame):
+    return layouts.select(
         "file_id", "n_fields",
         *[F.col(_pos(t)).isNotNull().alias(f"has_{t}") for t in
           ("sale_day_manual", "created_at", "item_name", "quantity")])
-    # Aggregated per file with map-side partial aggregation, so a huge file is not
-    # gathered into one task.
-    stats = cells.groupBy("file_id").agg(
-        F.max("line_fields").alias("max_line_fields"),
-        F.count_if(F.col("sale_day").isNull()).alias("n_bad_days"))
-    # First offending lines per file: rank lines with bad ones first; the rank filter
-    # becomes a per-partition limit before the shuffle, and copies of a line share a rank.
-    rank = F.dense_rank().over(Window.partitionBy("file_id").orderBy(
-        F.col("sale_day").isNull().desc(), F.col("line_no")))
-    first_bad = (cells.select("file_id", "line_no", "day_raw", "sale_day")
-                 .withColumn("rank", rank)
-                 .filter((F.col("rank") <= BAD_DAYS_IN_MESSAGE) & F.col("sale_day").isNull())
-                 .groupBy("file_id")
-                 .agg(F.array_sort(F.collect_set(F.struct("line_no", "day_raw"))).alias("bad")))
 
+
+def _reasons(files: DataFrame, layouts: DataFrame, stats: DataFrame) -> DataFrame:
     v = (files.select("file_id", "file_name")
-         .join(layouts, "file_id", "left")
-         .join(stats, "file_id", "left")
-         .join(first_bad, "file_id", "left"))
+         .join(_verdict_columns(layouts), "file_id", "left")
+         .join(stats, "file_id", "left"))
     is_csv = F.col("file_name").rlike(CSV_NAME)
     no_day = ~F.coalesce(F.col("has_sale_day_manual") | F.col("has_created_at"), F.lit(False))
     no_item = ~F.coalesce(F.col("has_item_name"), F.lit(False))
@@ -212,16 +219,62 @@ def upload_validation(files: DataFrame, lines: DataFrame, cells: DataFrame | Non
               .when(F.col("max_line_fields") > F.col("n_fields"), F.lit("surplus_field"))
               .when(no_day | no_item | no_qty, F.lit("missing_columns"))
               .when(F.col("n_bad_days") > 0, F.lit("bad_day")))
+    return v.select("file_id", reason.alias("reason"), missing.alias("missing_list"))
+
+
+def accepted_files(files: DataFrame, layouts: DataFrame, stats: DataFrame) -> DataFrame:
+    """``(file_id)`` of the uploads that pass every rule."""
+    return _reasons(files, layouts, stats).filter(F.col("reason").isNull()).select("file_id")
+
+
+def first_bad_days(files: DataFrame, lines: DataFrame, layouts: DataFrame, stats: DataFrame,
+                   tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """``(file_id, bad)``: the first offending lines (line, raw day) of each file that
+    has bad days. Only those files' lines are read again."""
+    bad_files = stats.filter(F.col("n_bad_days") > 0).select("file_id")
+    cells = line_cells(files, lines, tz, layouts, only_files=bad_files)
+    # Bad lines first, then by line; the rank filter becomes a per-partition limit
+    # before the shuffle, and copies of a line share a rank.
+    rank = F.dense_rank().over(Window.partitionBy("file_id").orderBy(
+        F.col("sale_day").isNull().desc(), F.col("line_no")))
+    return (cells.select("file_id", "line_no", "day_raw", "sale_day")
+            .withColumn("rank", rank)
+            .filter((F.col("rank") <= BAD_DAYS_IN_MESSAGE) & F.col("sale_day").isNull())
+            .groupBy("file_id")
+            .agg(F.array_sort(F.collect_set(F.struct("line_no", "day_raw"))).alias("bad")))
+
+
+def upload_validation(files: DataFrame, lines: DataFrame, cells: DataFrame | None = None,
+                      tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None,
+                      keyed: DataFrame | None = None) -> DataFrame:
+    """Accept or reject every upload, naming the first rule that fails.
+
+    Rules in order: ``bad_name`` (not '.csv'), ``surplus_field`` (a data line with more
+    fields than the header), ``missing_columns`` (no day or created_at, no item name or
+    no quantity; ``missing`` lists them), ``bad_day`` (a data line whose day is NULL or
+    unparsable; ``bad_days`` quotes the first five such cells by line). A header-only
+    file is accepted.
+    """
+    if layouts is None:
+        layouts = materialize(file_layouts(files, lines))
+    if keyed is None:
+        if cells is None:
+            cells = line_cells(files, lines, tz, layouts)
+        keyed = keyed_lines(cells)
+    stats = file_stats(keyed)
+    v = _reasons(files, layouts, stats).join(
+        first_bad_days(files, lines, layouts, stats, tz), "file_id", "left")
     empty = F.array().cast("array<string>")
-    return (v.withColumn("reason", reason).select(
+    return v.select(
         "file_id",
         F.col("reason").isNull().alias("accepted"),
         "reason",
-        F.when(F.col("reason") == "missing_columns", missing).otherwise(empty).alias("missing"),
+        F.when(F.col("reason") == "missing_columns", F.col("missing_list"))
+        .otherwise(empty).alias("missing"),
         F.when(F.col("reason") == "bad_day",
                F.transform(F.col("bad"), lambda x: x["day_raw"])).otherwise(empty)
         .alias("bad_days"),
-    ))
+    )
 
 
 def rejection_message(validation: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -243,36 +296,28 @@ def rejection_message(validation: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None = None,
                 tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None,
-                cells: DataFrame | None = None) -> DataFrame:
+                cells: DataFrame | None = None, keyed: DataFrame | None = None) -> DataFrame:
     """Clean sale rows of every accepted upload, one per (file, day, item, variation id).
 
     Names are trimmed of Unicode whitespace (case and accents kept); a missing
     variation id becomes 'NA' and ids are not trimmed; quantities are truncated and junk
     gives 0; lines without an item name are dropped. Among a file's lines with the same
     key the last by ``line_no`` wins and quantities are not summed.
+
+    The lines are parsed once: acceptance is derived from the same keyed aggregate (its
+    shuffle is reused), so no second pass over the lines is needed.
     """
     if layouts is None:
         layouts = materialize(file_layouts(files, lines))
-    if cells is None:
-        cells = line_cells(files, lines, tz, layouts)
+    if keyed is None:
+        if cells is None:
+            cells = line_cells(files, lines, tz, layouts)
+        keyed = keyed_lines(cells)
     if validation is None:
-        validation = materialize(upload_validation(files, lines, cells, tz, layouts))
-    keyed = cells.select(
-        "file_id", "line_no",
-        F.col("sale_day").alias("sale_day_manual"),
-        strip_whitespace(F.col("item_name_raw")).alias("item_name"),
-        F.coalesce(F.col("variation_id_raw"), F.lit("NA")).alias("variation_id"),
-        "item_variation_name_raw", "category_name_raw", "quantity_raw")
-    # Last line per key, reduced map-side before the shuffle (a hot key is combined per
-    # partition first). Lines without an item name form their own groups and are
-    # dropped after the aggregation, which keeps the cell parsing out of join conditions.
-    last = F.max_by(F.struct("line_no", "item_variation_name_raw", "category_name_raw",
-                             "quantity_raw"), F.col("line_no"))
-    per_key = (keyed.groupBy("file_id", "sale_day_manual", "item_name", "variation_id")
-               .agg(last.alias("w"), F.max(F.col("item_name").isNotNull()).alias("named"))
-               .filter("named"))
-    accepted = validation.filter("accepted").select("file_id")
-    rows = join_lookup(per_key, accepted, ["file_id"], how="left_semi", spread="item_name")
+        accepted = accepted_files(files, layouts, file_stats(keyed))
+    else:
+        accepted = validation.filter("accepted").select("file_id")
+    rows = keyed.filter("named").join(accepted, "file_id", "left_semi")
     return rows.select(
         "file_id", F.col("w.line_no").alias("line_no"), "sale_day_manual", "item_name",
         strip_whitespace(F.col("w.item_variation_name_raw")).alias("item_variation_name"),
@@ -281,12 +326,17 @@ def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None
         coerce_quantity(F.col("w.quantity_raw")).alias("quantity"))
 
 
-def conform_uploads(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE
-                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(layouts, validation, sales) of a set of uploads. The small per-file tables are
-    materialized once, so every later plan reuses them."""
+def conform_uploads(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
+                    materialize_keys: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(layouts, validation, sales) of a set of uploads.
+
+    The per-file layouts and the keyed lines are materialized in the shared folder, so
+    the lines are parsed once however many plans use the validation and the sales, and
+    later steps do not depend on recomputing the parse after a lost executor."""
     layouts = materialize(file_layouts(files, lines))
-    cells = line_cells(files, lines, tz, layouts)
-    validation = materialize(upload_validation(files, lines, cells, tz, layouts))
-    sales = parse_sales(files, lines, validation, tz, layouts, cells)
+    keyed = keyed_lines(line_cells(files, lines, tz, layouts))
+    if materialize_keys:
+        keyed = materialize(keyed)
+    validation = upload_validation(files, lines, tz=tz, layouts=layouts, keyed=keyed)
+    sales = parse_sales(files, lines, tz=tz, layouts=layouts, keyed=keyed)
     return layouts, validation, sales
