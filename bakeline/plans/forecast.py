@@ -1,7 +1,7 @@
 """Item demand forecast from the enriched sales table.
 
 A multiplicative model fitted with aggregations only, so it trains on the whole table
-in a few shuffles of pre-aggregated rows:
+in a few shuffles of pre-aggregated rows (factors left out by validation count as 1):
 
     forecast = item level × weekday factor × holiday factor × event factor
                × rain factor × temperature factor
@@ -67,11 +67,56 @@ def _factor(train: DataFrame, key: str) -> DataFrame:
         key, F.coalesce(F.col("r") / F.lit(float(overall)), F.lit(1.0)).alias(f"{key}_factor"))
 
 
+# Model variants tried, from the plain item level to all factors.
+VARIANTS = (
+    (),
+    ("dow",),
+    ("dow", "holiday", "event"),
+    ("dow", "holiday", "event", "rain", "temp_band"),
+)
+
+
+def _fit_predict(train: DataFrame, score: DataFrame, parts: tuple[str, ...]) -> DataFrame:
+    """Fit the factors named in ``parts`` on ``train`` and add ``forecast`` to ``score``."""
+    levels = train.groupBy(*ITEM).agg(F.avg("quantity").cast("double").alias("level"))
+    if "dow" in parts:
+        dows = train.groupBy(*ITEM, "dow").agg(F.sum("quantity").alias("s"),
+                                                F.count(F.lit(1)).alias("n"))
+        dows = dows.join(levels, list(ITEM)).select(
+            *ITEM, "dow",
+            F.when(F.col("level") > 0,
+                   ((F.col("s") + F.lit(WEEKDAY_SHRINK) * F.col("level"))
+                    / (F.col("n") + F.lit(WEEKDAY_SHRINK))) / F.col("level"))
+            .otherwise(F.lit(1.0)).alias("dow_factor"))
+    else:
+        dows = train.select(*ITEM, "dow").distinct().withColumn("dow_factor", F.lit(1.0))
+    train_b = _base(train, levels, dows)
+    scored = _base(score, levels, dows)
+    factor: Column = F.col("base")
+    for key in parts:
+        if key == "dow":
+            continue
+        f = _factor(train_b, key)
+        scored = scored.join(F.broadcast(f), key, "left")
+        factor = factor * F.coalesce(F.col(f"{key}_factor"), F.lit(1.0))
+    return scored.withColumn("forecast", F.round(factor, 3))
+
+
+def _mae(scored: DataFrame) -> float:
+    v = scored.agg(F.avg(F.abs(F.col("quantity") - F.col("forecast")))).first()[0]
+    return float("inf") if v is None else float(v)
+
+
 def sales_forecast(table: DataFrame, cutoff: dt.date | None = None,
-                   holdout_days: int = DEFAULT_HOLDOUT_DAYS) -> DataFrame:
+                   holdout_days: int = DEFAULT_HOLDOUT_DAYS,
+                   validation_days: int = DEFAULT_HOLDOUT_DAYS) -> DataFrame:
     """Forecast per table row: fit on days up to ``cutoff`` (default: the last
     ``holdout_days`` days are held out) and predict every row.
 
+    The factors are chosen on the last ``validation_days`` of the training days: each
+    variant in :data:`VARIANTS` is fitted on the days before and scored there, and the
+    one with the lowest mean absolute error is refitted on all training days.
+
     Columns: the key, conditions, actual ``quantity``, ``forecast`` and ``split``
     ('train' or 'holdout').
     """
@@ -79,29 +124,17 @@ def sales_forecast(table: DataFrame, cutoff: dt.date | None = None,
     if cutoff is None:
         last = df.agg(F.max("sale_day_manual")).first()[0]
         cutoff = last - dt.timedelta(days=int(holdout_days)) if last else dt.date.min
-    df = df.withColumn("cutoff", F.lit(cutoff))
-    df = df.withColumn("split", F.when(F.col("sale_day_manual") <= F.col("cutoff"),
+    df = df.withColumn("split", F.when(F.col("sale_day_manual") <= F.lit(cutoff),
                                        F.lit("train")).otherwise(F.lit("holdout")))
     train = df.filter(F.col("split") == "train")
-    levels = train.groupBy(*ITEM).agg(F.avg("quantity").cast("double").alias("level"))
-    dows = train.groupBy(*ITEM, "dow").agg(F.sum("quantity").alias("s"),
-                                            F.count(F.lit(1)).alias("n"))
-    dows = dows.join(levels, list(ITEM)).select(
-        *ITEM, "dow",
-        F.when(F.col("level") > 0,
-               ((F.col("s") + F.lit(WEEKDAY_SHRINK) * F.col("level"))
-                / (F.col("n") + F.lit(WEEKDAY_SHRINK))) / F.col("level"))
-        .otherwise(F.lit(1.0)).alias("dow_factor"))
-    train_b = _base(train, levels, dows)
-    scored = _base(df, levels, dows)
-    factor: Column = F.col("base")
-    for key in ("holiday", "event", "rain", "temp_band"):
-        f = _factor(train_b, key)
-        scored = scored.join(F.broadcast(f), key, "left")
-        factor = factor * F.coalesce(F.col(f"{key}_factor"), F.lit(1.0))
+    inner_cut = cutoff - dt.timedelta(days=int(validation_days))
+    fit = train.filter(F.col("sale_day_manual") <= F.lit(inner_cut))
+    check = train.filter(F.col("sale_day_manual") > F.lit(inner_cut))
+    best = min(VARIANTS, key=lambda parts: _mae(_fit_predict(fit, check, parts)))
+    scored = _fit_predict(train, df, best)
     return scored.select(
         "sale_day_manual", *ITEM, "dow", "holiday", "event", "rain", "temp_band",
-        "quantity", F.round(factor, 3).alias("forecast"), "split")
+        "quantity", "forecast", "split")
 
 
 def forecast_accuracy(scored: DataFrame) -> DataFrame:
