@@ -31,18 +31,6 @@ def sale_day_text(raw: Column) -> Column:
     return F.regexp_replace(s, " +", " ")
 
 
-_NAMED_MONTH = r"^(\d{1,2}) ([A-Za-z]+) (\d{2}|\d{4})$"
-
-# Rewrites of each numeric day form to year-month-day; each leaves the others alone.
-_NUMERIC_REWRITES = (
-    (r"^(\d{4})([-/])(\d{1,2})\2(\d{1,2})$", "$1-$3-$4"),
-    (r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"),
-    (r"^(\d{1,2})([/.-])(\d{1,2})\2(\d{4})$", "$4-$3-$1"),
-    (r"^(\d{1,2})([/.-])(\d{1,2})\2([0-5]\d|6[0-8])$", "20$4-$3-$1"),
-    (r"^(\d{1,2})([/.-])(\d{1,2})\2(69|[7-9]\d)$", "19$4-$3-$1"),
-)
-
-
 def _month_numbers() -> Column:
     pairs = []
     for i, (name, abbr) in enumerate(zip(MONTH_NAMES, MONTH_ABBREVIATIONS), start=1):
@@ -52,29 +40,50 @@ def _month_numbers() -> Column:
     return F.create_map(*pairs)
 
 
+def _day_shape(s: Column) -> dict[str, Column]:
+    """Shape tests and parts of prepared day text, each evaluated once as a column."""
+    return {
+        "numeric": s.rlike(r"^\d{1,4}[/.-]\d{1,2}[/.-]\d{2,4}$"),
+        "compact": s.rlike(r"^\d{8}$"),
+        "named": s.rlike(r"^\d{1,2} [A-Za-z]+ \d{2}(?:\d{2})?$"),
+        "parts": F.split(s, r"[/.\- ]"),
+        "seps": F.regexp_replace(s, r"[0-9A-Za-z]", ""),
+    }
+
+
+def _iso_from_shape(s: Column, numeric: Column, compact: Column, named: Column,
+                    parts: Column, seps: Column) -> Column:
+    p0, p1, p2 = (F.get(parts, i) for i in range(3))
+    one_sep = F.substring(seps, 1, 1) == F.substring(seps, 2, 1)
+    year_first = (numeric & one_sep & (F.length(p0) == 4) & (F.length(p2) <= 2)
+                  & ~seps.contains("."))
+    day_first = numeric & one_sep & (F.length(p0) <= 2) & F.length(p2).isin(2, 4)
+    month_no = F.try_element_at(_month_numbers(), F.lower(p1))
+    year = (F.when(year_first, p0).when(compact, F.substring(s, 1, 4))
+            .when(day_first | named, _full_year(p2).cast("string")))
+    month = (F.when(year_first | day_first, p1).when(compact, F.substring(s, 5, 2))
+             .when(named, month_no.cast("string")))
+    day = (F.when(year_first, p2).when(compact, F.substring(s, 7, 2))
+           .when(day_first | named, p0))
+    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(),
+                  F.concat_ws("-", F.lpad(year, 4, "0"), month, day))
+
+
 def iso_day_text(s: Column) -> Column:
-    """Year-month-day text for day text prepared by :func:`sale_day_text`, or NULL.
+    """``yyyy-M-d`` text for day text prepared by :func:`sale_day_text`, or NULL.
 
     Year-first is year-month-day (``yyyy-M-d``, ``yyyy/M/d``, ``yyyyMMdd``); everything
-    else is day-first: ``d/M/yy(yy)`` with '/', '-' or '.', or ``d Month yy(yy)`` and
-    ``d Mon yy(yy)`` in any case. Two-digit years 00-68 are 20xx and 69-99 are 19xx.
-    Month-first is never assumed.
+    else is day-first: ``d/M/yy(yy)`` with '/', '-' or '.' (one separator throughout),
+    or ``d Month yy(yy)`` and ``d Mon yy(yy)`` in any case. Two-digit years 00-68 are
+    20xx and 69-99 are 19xx. Month-first is never assumed. The text is split once into
+    its three parts and its shape decides their order.
     """
-    iso = s
-    for pattern, replacement in _NUMERIC_REWRITES:
-        iso = F.regexp_replace(iso, pattern, replacement)
-    name = F.regexp_extract(s, _NAMED_MONTH, 2)
-    month_no = F.try_element_at(_month_numbers(), F.lower(name))
-    year = F.regexp_extract(s, _NAMED_MONTH, 3)
-    named = F.concat_ws("-", _full_year(year).cast("string"), month_no.cast("string"),
-                        F.regexp_extract(s, _NAMED_MONTH, 1))
-    return (F.when(s.rlike(r"^[\d/.-]+$"), iso)
-            .when(s.rlike(_NAMED_MONTH) & month_no.isNotNull(), named))
+    return _iso_from_shape(s, **_day_shape(s))
 
 
 def day_from_iso_text(iso: Column) -> Column:
     """The date of ``yyyy-M-d`` text; NULL for other text and impossible dates."""
-    return F.when(iso.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(iso, "yyyy-M-d"))
+    return F.try_to_date(iso, "yyyy-M-d")
 
 
 def parse_sale_day(raw: Column) -> Column:
@@ -85,12 +94,15 @@ def parse_sale_day(raw: Column) -> Column:
 
 def with_sale_day(df, raw: str, out: str):
     """Add column ``out``: the sale day parsed from text column ``raw``; NULL when
-    ``raw`` is NULL, unparsable or an impossible date. Intermediate texts are columns,
-    so each regular expression runs once per row."""
-    text, iso = f"__{out}_text", f"__{out}_iso"
-    return (df.withColumn(text, sale_day_text(F.col(raw)))
-            .withColumn(iso, iso_day_text(F.col(text)))
-            .withColumn(out, day_from_iso_text(F.col(iso))).drop(text, iso))
+    ``raw`` is NULL, unparsable or an impossible date. The prepared text and its shape
+    are intermediate columns, so each regular expression runs once per row."""
+    text = f"__{out}_text"
+    shape = {k: f"__{out}_{k}" for k in ("numeric", "compact", "named", "parts", "seps")}
+    df = df.withColumn(text, sale_day_text(F.col(raw)))
+    df = df.withColumns({shape[k]: v for k, v in _day_shape(F.col(text)).items()})
+    iso = _iso_from_shape(F.col(text), **{k: F.col(v) for k, v in shape.items()})
+    return (df.withColumn(out, day_from_iso_text(iso))
+            .drop(text, *shape.values()))
 
 
 _ISO_INSTANT = (r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
