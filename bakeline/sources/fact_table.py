@@ -107,3 +107,30 @@ def staging_rows(rows: DataFrame) -> DataFrame:
                        "sale_day_manual", "quantity",
                        monday_first_weekday(F.col("sale_day_manual")).alias("sale_dow"))
 
+
+
+def add_weather_columns_to_catalog_table(spark: SparkSession, name: str) -> list[str]:
+    """Add the weather columns a catalog table lacks (``ALTER TABLE ... ADD COLUMNS``);
+    returns the names added. Repeatable: present columns are left alone."""
+    present = {f.name for f in spark.table(name).schema.fields}
+    missing = [c for c in WEATHER_COLUMNS if c not in present]
+    if missing:
+        cols = ", ".join(f"{c} {WEATHER_TYPES[c].simpleString()}" for c in missing)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+    return missing
+
+
+def import_jdbc_table(spark: SparkSession, url: str, table: str, path: str,
+                      properties: dict[str, str] | None = None,
+                      partition_column: str | None = None, lower_bound=None,
+                      upper_bound=None, num_partitions: int | None = None) -> None:
+    """Copy an existing fact table from a database into the Parquet table at ``path``
+    (months present in the source are replaced). Give a numeric or date
+    ``partition_column`` with bounds to read it in parallel slices."""
+    reader_args = dict(url=url, table=table, properties=properties or {})
+    if partition_column:
+        reader_args.update(column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=num_partitions or 8)
+    source = spark.read.jdbc(**reader_args)
+    create_sales_table(spark, path)
+    write_sales_table(source, path)
