@@ -29,7 +29,7 @@ def daily_from_hours(hours: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     Hours are first combined per (day, fetch) with map-side partial aggregation, so the
     shuffle carries at most one row per fetch and day.
     """
-    h = hours.withColumn("day", F.to_date("time"))
+    h = hours.withColumn("day", F.to_date("time")).filter(F.col("day").isNotNull())
     per_fetch = h.groupBy(*by, "day", "fetch_id", "fetched_at").agg(
         F.avg(F.col("temperature_2m").cast(_READING)).alias("temperature"),
         F.avg(F.col("relative_humidity_2m").cast(_READING)).alias("humidity"),
