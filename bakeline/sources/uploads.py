@@ -38,11 +38,22 @@ def csv_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.size(split_fields(F.col("header"), F.col("delimiter"))).cast("int").alias("n_fields"))
 
 
+def _is_plain_scan(df: DataFrame) -> bool:
+    """True when ``df`` reads files directly (possibly through a projection or filter),
+    so asking for its partition count plans a scan and runs nothing."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.getClass().getSimpleName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.getClass().getSimpleName() == "LogicalRelation"
+
+
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Lines spread over the cluster's cores when the scan yields fewer splits than
+    """Lines spread over the cluster's cores when a direct scan yields fewer splits than
     cores (a few large unsplittable files), so the per-line parsing runs in parallel.
-    Hashing on (file, line) keeps a huge file from landing in one task. Inputs that are
-    already well split are left as they are, adding no shuffle."""
+    Hashing on (file, line) keeps a huge file from landing in one task. Well-split scans
+    and derived inputs (already partitioned by an earlier step) are left as they are."""
+    if not _is_plain_scan(lines):
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
