@@ -245,9 +245,9 @@ def ingest_enrich(spark: SparkSession, folder: str, area: str = DEFAULT_EVENT_AR
 def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean upload rows loaded into the staging table, each file one load."""
     path = new_work_dir(spark, "staging_sales_unpivot")
-    kept, _ = ingest.staging_load(_sales(TableSet(spark, folder)))
-    kept.write.mode("append").parquet(path)
-    return spark.read.schema(kept.schema).parquet(path)
+    sales = _sales(TableSet(spark, folder))
+    ingest.load_staging(spark, path, sales)
+    return spark.read.schema(ingest.staging_load(sales)[0].schema).parquet(path)
 
 
 # Run ledger --------------------------------------------------------------------------

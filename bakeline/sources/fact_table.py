@@ -58,10 +58,22 @@ def with_sale_dow(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_dow", sunday_first_weekday(F.col("sale_day_manual")))
 
 
+# Values of columns a writer leaves out: no quantity is 0 and no flag is 0.
+COLUMN_DEFAULTS = {"quantity": 0, "is_holiday": 0, "is_local_event": 0}
+
+
+def with_defaults(df: DataFrame) -> DataFrame:
+    """Add absent table columns with their defaults (NULL where none is declared)."""
+    for f in FACT_SCHEMA.fields:
+        if f.name not in df.columns:
+            df = df.withColumn(f.name, F.lit(COLUMN_DEFAULTS.get(f.name)).cast(f.dataType))
+    return df
+
+
 def conform_table(df: DataFrame) -> DataFrame:
-    """Cast a frame to the stored layout: declared columns and types, bookkeeping and
-    partition columns."""
-    df = with_bookkeeping(add_weather_columns(df))
+    """Cast a frame to the stored layout: declared columns and types (absent ones take
+    their defaults), bookkeeping and partition columns."""
+    df = with_bookkeeping(with_defaults(add_weather_columns(df)))
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
     cols += [F.col(c) for c in BOOKKEEPING]
     return df.select(*cols, sale_month(F.col("sale_day_manual")).alias(PARTITION))

@@ -40,3 +40,27 @@ def test_add_weather_columns_to_catalog_table(spark, workdir):
     types = {f.name: f.dataType.simpleString() for f in spark.table("old_sales").schema.fields}
     assert types["temperature"] == "decimal(5,2)" and types["weather_code"] == "int"
     spark.sql("DROP TABLE old_sales")
+
+
+def test_staging_rejects_whole_loads_and_names_them(spark, workdir):
+    from bakeline.operators import conform
+    text_ok = "date,item,qty\n1/1/2025,a,1\n2/1/2025,b,2"
+    text_bad = "date,item,qty\n1/1/2025,a,1\n2/1/2025,b,-2"
+    f, l = upload(spark, [(1, "ok.csv", dt.datetime(2025, 1, 1), text_ok),
+                          (2, "bad.csv", dt.datetime(2025, 1, 2), text_bad)])
+    sales = conform.conform_uploads(f, l)[2]
+    path = os.path.join(workdir, "staging")
+    with pytest.raises(ingest.StagingRejected, match=r"\[2\]"):
+        ingest.load_staging(spark, path, sales, strict=True)
+    rows = spark.read.parquet(path).collect()
+    assert sorted((r.file_id, r.item_name, r.sale_dow) for r in rows) == [
+        (1, "a", 2), (1, "b", 3)]
+
+
+def test_table_defaults_for_absent_columns(spark, workdir):
+    path = os.path.join(workdir, "t")
+    df = spark.createDataFrame([(dt.date(2025, 1, 1), "x", "NA")],
+                               "sale_day_manual date, item_name string, variation_id string")
+    fact_table.write_sales_table(df, path)
+    r = fact_table.read_sales_table(spark, path).collect()[0]
+    assert (r.quantity, r.is_holiday, r.is_local_event, r.temperature) == (0, 0, 0, None)
