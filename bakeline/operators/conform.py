@@ -204,7 +204,7 @@ def _verdict_columns(layouts: DataFrame):
 
 
 def _reasons(files: DataFrame, layouts: DataFrame, stats: DataFrame) -> DataFrame:
-    v = (files.select("file_id", "file_name")
+    v = (files.select("file_id", "file_name").dropDuplicates(["file_id"])
          .join(_verdict_columns(layouts), "file_id", "left")
          .join(stats, "file_id", "left"))
     is_csv = F.col("file_name").rlike(CSV_NAME)
