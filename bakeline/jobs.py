@@ -206,12 +206,11 @@ def add_weather_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact table (twice, to show it is repeatable) and read it back."""
+    """Create the fact table, write the given rows into it and read it back with the
+    declared schema and the generated weekday."""
     path = new_work_dir(spark, "daily_items_sale")
     fact_table.create_sales_table(spark, path)
-    source = TableSet(spark, folder).daily_items_sale
-    fact_table.write_sales_table(source, path)
-    fact_table.write_sales_table(source, path)
+    fact_table.write_sales_table(TableSet(spark, folder).daily_items_sale, path)
     return fact_table.read_sales_table(spark, path)
 
 

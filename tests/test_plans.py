@@ -47,3 +47,17 @@ def test_scans_prune_columns(spark):
     assert "ReadSchema: struct<job_id:string,seq:bigint,ts:timestamp,event:string,value:string>" in plan
     plan = _plan(jobs.days_missing_weather(spark, data_dir("sf0.001")))
     assert "item_name" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_writing_the_table_again_gives_the_same_rows(spark, workdir):
+    path = os.path.join(workdir, "again")
+    source = jobs.TableSet(spark, data_dir("odd")).daily_items_sale
+    fact_table.create_sales_table(spark, path)
+    fact_table.write_sales_table(source, path)
+    first = fact_table.read_sales_table(spark, path)
+    n = first.count()
+    fact_table.write_sales_table(source, path)
+    again = fact_table.read_sales_table(spark, path)
+    assert n == source.count() == again.count()
+    assert first.exceptAll(again).count() == 0
+    assert {p.split("=")[0] for p in os.listdir(path) if "=" in p} == {"sale_month"}
