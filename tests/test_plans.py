@@ -54,10 +54,9 @@ def test_writing_the_table_again_gives_the_same_rows(spark, workdir):
     source = jobs.TableSet(spark, data_dir("odd")).daily_items_sale
     fact_table.create_sales_table(spark, path)
     fact_table.write_sales_table(source, path)
-    first = fact_table.read_sales_table(spark, path)
-    n = first.count()
+    first = sorted(fact_table.read_sales_table(spark, path).collect(), key=repr)
     fact_table.write_sales_table(source, path)
-    again = fact_table.read_sales_table(spark, path)
-    assert n == source.count() == again.count()
-    assert first.exceptAll(again).count() == 0
+    again = sorted(fact_table.read_sales_table(spark, path).collect(), key=repr)
+    assert len(first) == source.count()
+    assert again == first
     assert {p.split("=")[0] for p in os.listdir(path) if "=" in p} == {"sale_month"}
