@@ -118,10 +118,14 @@ def weather_for_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table with daily weather applied to every row of each day that has it."""
+    """Daily weather applied to every row of each day that has it, in a month-partitioned
+    copy of the fact table where only the months holding those days are rewritten."""
     t = TableSet(spark, folder)
-    return weather.apply_weather(t.daily_items_sale.select(*TABLE_COLUMNS),
-                                 weather.daily_weather(t.weather_fetches))
+    path = new_work_dir(spark, "daily_items_sale")
+    fact_table.create_sales_table(spark, path)
+    fact_table.write_sales_table(t.daily_items_sale, path)
+    backfill.rewrite_days(spark, path, weather.daily_weather(t.weather_fetches), WEATHER_COLUMNS)
+    return fact_table.read_stored(spark, path).select(*TABLE_COLUMNS)
 
 
 def backfill_weather(spark: SparkSession, folder: str) -> DataFrame:

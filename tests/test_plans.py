@@ -60,3 +60,25 @@ def test_writing_the_table_again_gives_the_same_rows(spark, workdir):
     assert len(first) == source.count()
     assert again == first
     assert {p.split("=")[0] for p in os.listdir(path) if "=" in p} == {"sale_month"}
+
+
+def test_day_rewrite_touches_only_its_months(spark, workdir):
+    import datetime as dt
+    from bakeline.plans.backfill import rewrite_days
+    path = os.path.join(workdir, "months")
+    source = jobs.TableSet(spark, data_dir("sf0.001")).daily_items_sale
+    fact_table.create_sales_table(spark, path)
+    fact_table.write_sales_table(source, path)
+
+    def files_of(month):
+        d = os.path.join(path, f"sale_month={month}")
+        return sorted(os.listdir(d)) if os.path.isdir(d) else []
+
+    before = {m: files_of(m) for m in (202301, 202302)}
+    values = spark.createDataFrame([(dt.date(2023, 1, 15), 1)], "day date, is_holiday int")
+    assert rewrite_days(spark, path, values, ["is_holiday"]) == 1
+    assert files_of(202302) == before[202302]
+    assert files_of(202301) != before[202301]
+    rows = fact_table.read_sales_table(spark, path)
+    assert rows.count() == source.count()
+    assert rows.filter("sale_day_manual = DATE'2023-01-15' AND is_holiday = 0").count() == 0
