@@ -17,7 +17,10 @@ def _plan(df) -> str:
 
 
 def test_enrichment_broadcasts_day_tables(spark):
-    plan = _plan(jobs.apply_weather(spark, data_dir("sf0.001")))
+    from bakeline.operators import weather
+    t = jobs.TableSet(spark, data_dir("sf0.001"))
+    applied = weather.apply_weather(t.daily_items_sale, weather.daily_weather(t.weather_fetches))
+    plan = _plan(applied)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     plan = _plan(jobs.refresh_day_flags(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in plan
