@@ -146,3 +146,26 @@ def import_jdbc_table(spark: SparkSession, url: str, table: str, path: str,
     source = spark.read.jdbc(**reader_args)
     create_sales_table(spark, path)
     write_sales_table(source, path)
+
+
+# The fact table as written and read back, with the generated weekday (DuckDB dialect).
+SALES_TABLE_SQL = """
+SELECT sale_day_manual, item_name, item_variation_name, category_name, variation_id,
+  quantity, CAST(dayofweek(sale_day_manual) AS SMALLINT) AS sale_dow, weather_code,
+  temperature, humidity, precipitation, is_holiday, is_local_event
+FROM daily_items_sale
+"""
+
+# An older table without weather columns and a current one, both brought up to date
+# (DuckDB dialect).
+ADD_WEATHER_COLUMNS_SQL = """
+SELECT 'dropped' AS variant, sale_day_manual, item_name, variation_id, quantity,
+  CAST(NULL AS INTEGER) AS weather_code, CAST(NULL AS DECIMAL(5,2)) AS temperature,
+  CAST(NULL AS DECIMAL(5,2)) AS humidity, CAST(NULL AS DECIMAL(6,2)) AS precipitation,
+  is_holiday, is_local_event
+FROM daily_items_sale
+UNION ALL
+SELECT 'full' AS variant, sale_day_manual, item_name, variation_id, quantity, weather_code,
+  temperature, humidity, precipitation, is_holiday, is_local_event
+FROM daily_items_sale
+"""
