@@ -34,7 +34,7 @@ LEXICON_WORDS = 65_536
 LEXICON_WORD_BYTES = 64
 
 # Entries of a task's tables of words met lately; they are emptied when full.
-RECENT_WORDS = 500_000
+RECENT_WORDS = 200_000
 
 # A word is a run without white space, with one space before it; of longer white space the
 # last space belongs to the next word. No merge crosses these borders.

@@ -69,5 +69,8 @@ def add_columns(df: DataFrame, source: str, fields: str,
                 made = [pa.array(v, type=k) for v, k in zip(made, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *made],
                                                  names=[*part.schema.names, *new.names])
+            # Workers are used again by later tasks; they shouldn't hold on to free memory.
+            batch = part = made = None
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

@@ -19,7 +19,7 @@ SPACE = "▁"
 # What an unknown character costs below the vocabulary's lowest score.
 UNKNOWN_PENALTY = 10.0
 # Entries of a task's table of words counted lately; it is emptied when full.
-RECENT_WORDS = 500_000
+RECENT_WORDS = 200_000
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
