@@ -43,7 +43,7 @@ def _month_numbers() -> Column:
 def _day_shape(s: Column) -> dict[str, Column]:
     """Shape tests and parts of prepared day text, each evaluated once as a column."""
     return {
-        "numeric": s.rlike(r"^\d{1,4}[/.-]\d{1,2}[/.-]\d{2,4}$"),
+        "numeric": s.rlike(r"^\d{1,4}[/.-]\d{1,2}[/.-]\d{1,4}$"),
         "compact": s.rlike(r"^\d{8}$"),
         "named": s.rlike(r"^\d{1,2} [A-Za-z]+ \d{2}(?:\d{2})?$"),
         "parts": F.split(s, r"[/.\- ]"),

@@ -10,20 +10,26 @@ from .text import strip_whitespace
 _DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
+def _number(raw: Column) -> Column:
+    """The finite decimal number in a cell, else NULL."""
+    s = strip_whitespace(raw)
+    number = F.when(s.rlike(_DECIMAL_NUMBER), s.try_cast("double"))
+    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
+
+
+def quantity_out_of_range(raw: Column) -> Column:
+    """Whether a cell holds a number that a 32-bit integer can't."""
+    number = _number(raw)
+    return F.coalesce((number >= F.lit(2147483648.0)) | (number <= F.lit(-2147483649.0)), F.lit(False))
+
+
 def coerce_quantity(raw: Column) -> Column:
     """Integer quantity from a raw cell, truncated toward zero.
 
     NULL, blank and anything that is not a finite decimal number ('inf', 'NaN', '2,5',
-    '12kg', words) give 0; negatives pass. A value outside the 32-bit range raises
+    '12kg', words) give 0; negatives pass. A value outside the 32-bit range raises,
     failing the job instead of storing a wrong number.
     """
-    s = strip_whitespace(raw)
-    number = F.when(s.rlike(_DECIMAL_NUMBER), s.try_cast("double"))
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
-    out_of_range = (number >= F.lit(2147483648.0)) | (number <= F.lit(-2147483649.0))
-    return (F.when(raw.isNull(), F.lit(0))
-            .when(finite & out_of_range,
-                  F.raise_error(F.concat(F.lit("quantity out of integer range: "), s))
-                  .cast("int"))
-            .when(finite, number.cast("int"))
-            .otherwise(F.lit(0)))
+    return (F.when(quantity_out_of_range(raw),
+                   F.raise_error(F.concat(F.lit("quantity out of integer range: "), raw)).cast("int"))
+            .otherwise(F.coalesce(_number(raw), F.lit(0.0)).cast("int")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
@@ -78,17 +76,15 @@ def detect_delimiter(header: Column) -> Column:
     return expr
 
 
-def clean_header_text(name: str | None) -> str | None:
-    """NFKC-normalise, drop byte-order marks, trim, join whitespace runs with '_' and
-    lower-case one header name."""
-    if name is None:
-        return None
-    s = unicodedata.normalize("NFKC", name).replace("\ufeff", "").strip()
-    return "_".join(s.split()).lower()
+@F.pandas_udf(T.StringType())
+def compatible_text(texts: pd.Series) -> pd.Series:
+    """Texts in Unicode's compatibility composition (NFKC), which turns full-width letters
+    into plain ones. Spark has no function for it; only header cells need it."""
+    return texts.str.normalize("NFKC")
 
 
-@F.pandas_udf(T.StringType())
-def clean_header(names: pd.Series) -> pd.Series:
-    """Vectorised :func:`clean_header_text`; Spark has no NFKC normalisation, and header
-    cells are few (one line per file), so this Arrow-batched helper stays cheap."""
-    return names.map(clean_header_text)
+def clean_header(name: Column) -> Column:
+    """A header name as the alias list writes it: compatible letters in lower case, no
+    byte-order mark, and one underscore for white space within the name."""
+    plain = strip_whitespace(F.replace(compatible_text(name), F.lit("\ufeff"), F.lit("")))
+    return F.lower(F.regexp_replace(plain, r"(?U)\s+", "_"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .operators import calendars, conform, ledger, weather
-from .plans import backfill, ingest, reports
+from .plans import backfill, demand, ingest, reports
 from .schema import DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, TABLE_COLUMNS, WEATHER_COLUMNS
 from .session import new_work_dir
 from .sources import fact_table, uploads
@@ -154,6 +154,24 @@ def item_day_weather(spark: SparkSession, folder: str) -> DataFrame:
                                     weather.daily_weather(t.weather_fetches))
 
 
+def weekly_item_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity per ISO week, item and variation, for the weekly re-order report."""
+    return demand.weekly_item_sales(TableSet(spark, folder).daily_items_sale)
+
+
+def demand_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How each category's sales move with weather, holidays and local events."""
+    return demand.demand_drivers(TableSet(spark, folder).daily_items_sale)
+
+
+def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each upload's sale days with weather, and the failed requests behind the rest."""
+    t = TableSet(spark, folder)
+    days = _sales(t).select("file_id", F.col("sale_day_manual").alias("day")).distinct()
+    found = weather.weather_for_dates(days, t.upload_files, weather.merge_chunks(t.weather_fetches))
+    return demand.weather_coverage(days, t.upload_files, found, weather_source.failed_chunks(t.weather_fetches))
+
+
 # Calendars ---------------------------------------------------------------------------
 
 def holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:

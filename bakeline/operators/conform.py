@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..functions.dates import local_day_of_instant, with_sale_day
-from ..functions.numbers import coerce_quantity
+from ..functions.numbers import coerce_quantity, quantity_out_of_range
 from ..functions.text import (
     clean_header, detect_delimiter, na_to_null, split_fields, strip_whitespace, unquote)
 from ..schema import DEFAULT_TIMEZONE
@@ -38,6 +38,9 @@ HEADERS_IN_MESSAGE = 25
 # Number of offending day cells quoted in a bad-day message.
 BAD_DAYS_IN_MESSAGE = 5
 
+# Reason of uploads set aside for a quantity that the table can't hold.
+BAD_QUANTITY = "bad_quantity"
+
 TARGETS = tuple(HEADER_ALIASES)
 
 
@@ -144,10 +147,9 @@ def line_cells(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
 
 def parse_sale_day_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``(file_id, line_no, raw, sale_day)`` for each data line of CSV uploads that map a
-    sale-day column. Repeated copies of a line are read once."""
+    sale-day column."""
     c = line_cells(files, lines).filter("has_day")
-    return (c.select("file_id", "line_no", F.col("day_raw").alias("raw"), "sale_day")
-            .dropDuplicates(["file_id", "line_no"]))
+    return (c.select("file_id", "line_no", F.col("day_raw").alias("raw"), "sale_day"))
 
 
 def created_at_day_rows(files: DataFrame, lines: DataFrame,
@@ -155,16 +157,14 @@ def created_at_day_rows(files: DataFrame, lines: DataFrame,
     """``(file_id, line_no, raw, sale_day)`` for CSV uploads that have a created_at column
     and no sale-day column: the calendar day of the instant in ``tz``."""
     c = line_cells(files, lines, tz).filter(~F.col("has_day") & F.col("has_created_at"))
-    return (c.select("file_id", "line_no", F.col("day_raw").alias("raw"), "sale_day")
-            .dropDuplicates(["file_id", "line_no"]))
+    return (c.select("file_id", "line_no", F.col("day_raw").alias("raw"), "sale_day"))
 
 
 def coerce_quantity_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """``(file_id, line_no, raw, quantity)`` for CSV uploads that map a quantity column."""
     c = line_cells(files, lines).filter("has_quantity")
     return (c.select("file_id", "line_no", F.col("quantity_raw").alias("raw"),
-                     coerce_quantity(F.col("quantity_raw")).alias("quantity"))
-            .dropDuplicates(["file_id", "line_no"]))
+                     coerce_quantity(F.col("quantity_raw")).alias("quantity")))
 
 
 def keyed_lines(cells: DataFrame) -> DataFrame:
@@ -281,19 +281,31 @@ def rejection_message(validation: DataFrame, layouts: DataFrame) -> DataFrame:
     """``(file_id, reason, message)`` for rejected uploads, as the run log reports them."""
     v = validation.filter(~F.col("accepted")).join(
         layouts.select("file_id", "headers"), "file_id", "left")
-    msg = (F.when(F.col("reason") == "bad_name", F.lit("only .csv files are accepted"))
+    msg = (F.when(F.col("reason") == "bad_name", F.lit("the file name does not end in .csv"))
            .when(F.col("reason") == "surplus_field",
-                 F.lit("a data line has more fields than the header"))
+                 F.lit("some line has more fields than the header names"))
            .when(F.col("reason") == "missing_columns",
-                 F.concat(F.lit("Missing required column(s) after mapping: "),
+                 F.concat(F.lit("no column found for "),
                           F.array_join(F.col("missing"), ", "),
-                          F.lit(". Available headers (first 25): "),
+                          F.lit("; the header has "),
                           F.array_join(F.coalesce(F.col("headers"), F.array()), ", ")))
-           .otherwise(F.concat(F.lit("sale_day_manual has unparsable dates (examples: "),
-                               F.array_join(F.col("bad_days"), ", ", "NULL"), F.lit(")"))))
+           .when(F.col("reason") == BAD_QUANTITY, F.lit("a quantity does not fit a 32-bit integer"))
+           .otherwise(F.concat(F.lit("sale days that can't be read, such as "),
+                               F.array_join(F.col("bad_days"), ", ", "NULL"))))
     return v.select("file_id", "reason", msg.alias("message"))
 
 
+def set_aside_bad_quantities(validation: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``validation`` with uploads rejected that would store a quantity beyond 32 bits, so
+    that one such cell fails its own upload instead of all that are loaded with it."""
+    bad = (keyed.filter(F.col("named") & quantity_out_of_range(F.col("w.quantity_raw")))
+           .select("file_id", F.lit(True).alias("beyond")).distinct())
+    found = F.col("accepted") & F.coalesce("beyond", F.lit(False))
+    return (validation.join(bad, "file_id", "left")
+            .withColumn("reason", F.when(found, BAD_QUANTITY).otherwise(F.col("reason")))
+            .withColumn("accepted", F.col("accepted") & ~found).select(*validation.columns))
+
+
 def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None = None,
                 tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None,
                 cells: DataFrame | None = None, keyed: DataFrame | None = None) -> DataFrame:
@@ -327,16 +339,21 @@ def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None
 
 
 def conform_uploads(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
-                    materialize_keys: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+                    materialize_keys: bool = True, reject_quantities: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(layouts, validation, sales) of a set of uploads.
 
     The per-file layouts and the keyed lines are materialized in the shared folder, so
     the lines are parsed once however many plans use the validation and the sales, and
-    later steps do not depend on recomputing the parse after a lost executor."""
+    later steps do not depend on recomputing the parse after a lost executor. With
+    ``reject_quantities``, a quantity beyond 32 bits rejects its upload; otherwise it
+    raises when the sales are read."""
     layouts = materialize(file_layouts(files, lines))
     keyed = keyed_lines(line_cells(files, lines, tz, layouts))
     if materialize_keys:
         keyed = materialize(keyed)
     validation = upload_validation(files, lines, tz=tz, layouts=layouts, keyed=keyed)
-    sales = parse_sales(files, lines, tz=tz, layouts=layouts, keyed=keyed)
+    if reject_quantities:
+        validation = set_aside_bad_quantities(validation, keyed)
+    sales = parse_sales(files, lines, validation if reject_quantities else None, tz=tz,
+                        layouts=layouts, keyed=keyed)
     return layouts, validation, sales

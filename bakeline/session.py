@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="bakeline-"))
         current = sc.getCheckpointDir()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.text import detect_delimiter, na_to_null, split_fields, unquote
+from ..operators.joins import join_lookup
 
 CSV_NAME = r"(?i)\.csv$"
 
@@ -73,12 +74,11 @@ def csv_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per field of every data line of every CSV upload:
     ``(file_id, line_no, position, value)``, ``value`` unquoted and NULL for NA tokens.
 
-    Repeated copies of a line are read once. A short line gives the fields it has and
+    A short line gives the fields it has and
     a long line all of them.
     """
     layouts = csv_layouts(files, lines).select("file_id", "delimiter")
-    data = data_lines(lines).dropDuplicates(["file_id", "line_no"])
-    fields = data.join(layouts, "file_id").select(
+    fields = join_lookup(data_lines(lines), layouts, ["file_id"], spread="line_no").select(
         "file_id", "line_no",
         F.posexplode(split_fields(F.col("line"), F.col("delimiter"))).alias("position", "raw"))
     return fields.select(

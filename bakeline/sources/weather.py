@@ -134,10 +134,12 @@ def offline_fetcher(reason: str = "offline: archive service not reachable") -> F
     return fetch
 
 
-def cached_responses(landed: DataFrame, timezone: str) -> DataFrame:
-    """Latest successful landed response per requested range in ``timezone``:
+def cached_responses(landed: DataFrame, latitude: float, longitude: float, timezone: str) -> DataFrame:
+    """Latest successful landed response per requested range at this position and in ``timezone``:
     ``(chunk_start, chunk_end, fetched_at, http_status, error, payload)``."""
-    ok = successful(landed).filter(F.col("timezone") == timezone)
+    ok = successful(landed).filter(
+        (F.col("timezone") == timezone) & (F.col("latitude") == latitude)
+        & (F.col("longitude") == longitude))
     latest = F.max_by(F.struct("fetched_at", "http_status", "error", "payload"),
                       F.struct("fetched_at", "fetch_id"))
     return (ok.groupBy(F.col("start_date").alias("chunk_start"),
@@ -159,7 +161,7 @@ def fetch_with_cache(chunks: DataFrame, latitude: float, longitude: float, timez
     if landed is None:
         missing, served = ranges, None
     else:
-        cache = cached_responses(landed, timezone)
+        cache = cached_responses(landed, latitude, longitude, timezone)
         served = ranges.join(cache, ["chunk_start", "chunk_end"]).select(*cols)
         missing = ranges.join(cache, ["chunk_start", "chunk_end"], "left_anti")
     requested = weather_fetch(missing, latitude, longitude, timezone, fetcher, pause_s,

@@ -77,8 +77,8 @@ def delimiter(header: str) -> str:
 
 
 def clean(name: str) -> str:
-    s = unicodedata.normalize("NFKC", name).replace("\ufeff", "").strip()
-    return "_".join(s.split()).lower()
+    letters = [c for c in unicodedata.normalize("NFKC", name.lower()) if c != "\ufeff"]
+    return re.sub(r"\s+", "_", ustrip("".join(letters))).lower()
 
 
 def ustrip(s):

@@ -112,7 +112,7 @@ def test_rejected_upload_changes_nothing_and_is_logged(spark, workdir):
     events = ingest.ledger_events(batch, counts)
     state = {r.job_id: r for r in ledger.run_state(events).collect()}
     assert state["job-1"].status == "SUCCESS" and state["job-1"].ready_for_prediction
-    assert "Rows after filter: 4" in state["job-1"].log
+    assert "sale rows kept: 4" in state["job-1"].log
     assert state["job-2"].status == "FAILED" and not state["job-2"].ready_for_prediction
     assert "31/02/2025" in state["job-2"].log
 
@@ -124,3 +124,17 @@ def test_table_schema_is_declared(spark, workdir):
     types = {f.name: f.dataType for f in df.schema.fields}
     for f in FACT_SCHEMA.fields:
         assert types[f.name] == f.dataType
+
+
+def test_quantity_beyond_range_fails_only_its_upload(spark, workdir):
+    path = os.path.join(workdir, "sales")
+    files, lines = upload(spark, [
+        (1, "good.csv", dt.datetime(2025, 1, 1), "date,item,sku,qty\n25/12/2024,Scone,s1,9"),
+        (2, "huge.csv", dt.datetime(2025, 1, 2), "date,item,sku,qty\n25/12/2024,Tart,t1,3000000000")])
+    fetches = spark.createDataFrame([], FETCH_SCHEMA)
+    batch = ingest.ingest_batch(spark, path, files, lines, fetches, None, None)
+    assert [r.item_name for r in fact_table.read_sales_table(spark, path).collect()] == ["Scone"]
+    counts = ingest.run_counts(batch.validation, batch.sales, batch.files, fetches)
+    state = {r.job_id: r for r in ledger.run_state(ingest.ledger_events(batch, counts)).collect()}
+    assert state["job-1"].status == "SUCCESS"
+    assert state["job-2"].status == "FAILED" and "32-bit" in state["job-2"].log

@@ -26,7 +26,7 @@ def test_run_upload_success_then_rejection(spark, workdir):
         ingest.run_upload(spark, path, led, f, l, fetches, None, None)
     state = {r.job_id: r for r in ledger.run_state(spark.read.parquet(led)).collect()}
     assert state["job-1"].status == "SUCCESS" and state["job-1"].ready_for_prediction
-    assert state["job-2"].status == "FAILED" and "Missing required column" in state["job-2"].log
+    assert state["job-2"].status == "FAILED" and "no column found for" in state["job-2"].log
     assert fact_table.read_sales_table(spark, path).count() == 2
 
 
