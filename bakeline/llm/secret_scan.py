@@ -31,16 +31,17 @@ SAMPLE_STRINGS = 20_000
 def labelled_strings(docs: DataFrame, text: str = "text", size: int = SAMPLE_STRINGS) -> DataFrame:
     """Training strings: ``string``, ``random``. At most ``size`` of each kind.
 
-    Random strings are hexadecimal and Base64 digests of texts. Ordinary ones are long
+    Random strings are Base64 digests of texts, several of each. Ordinary ones are long
     words, names and numbers in the texts themselves, except in values of known forms.
     """
     texts_ = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("t")).limit(size)
-    digest = F.sha2("t", 256)
-    random = texts_.select(F.explode(F.array(digest, F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))).alias("string"))
+    salted = texts_.select("t", F.explode(F.sequence(F.lit(1), F.lit(50))).alias("salt")).limit(size)
+    digest = F.base64(F.unhex(F.sha2(F.concat(F.col("salt").cast("string"), F.col("t")), 256)))
+    random = salted.select(F.rtrim(digest, F.lit("=")).alias("string"))
     known = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]+|AKIA[A-Z0-9]+|[0-9a-f]{16,}"
     words = texts_.select(F.explode(F.expr("regexp_extract_all(t, '[A-Za-z0-9+/_=-]{8,}', 0)")).alias("string"))
     words = words.filter(~F.col("string").rlike(known))
-    return (random.limit(size).withColumn("random", F.lit(True))
+    return (random.withColumn("random", F.lit(True))
             .unionByName(words.limit(size).withColumn("random", F.lit(False))))
 
 
