@@ -250,16 +250,15 @@ def sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_enrich(spark: SparkSession, folder: str, area: str = DEFAULT_EVENT_AREA
                   ) -> DataFrame:
     """The whole upload job for every upload, in arrival order, against a copy of the
-    fact table; writes the table once and appends the run ledger."""
+    fact table; writes the table once and keeps the run ledger while it works."""
     t = TableSet(spark, folder)
     work = new_work_dir(spark, "ingest")
     path = f"{work}/daily_items_sale"
     fact_table.create_sales_table(spark, path)
     fact_table.write_sales_table(t.daily_items_sale, path)
-    batch = ingest.ingest_batch(spark, path, t.upload_files, t.upload_lines, t.weather_fetches,
-                                t.holiday_days, t.area_events, area)
-    counts = ingest.run_counts(batch.validation, batch.sales, batch.files, t.weather_fetches)
-    ingest.ledger_events(batch, counts).write.mode("append").parquet(f"{work}/run_events")
+    ingest.ingest_logged(lambda events: events.write.mode("append").parquet(f"{work}/run_events"),
+                         spark, path, t.upload_files, t.upload_lines, t.weather_fetches,
+                         t.holiday_days, t.area_events, area)
     return fact_table.read_sales_table(spark, path)
 
 

@@ -30,6 +30,44 @@ def test_run_upload_success_then_rejection(spark, workdir):
     assert fact_table.read_sales_table(spark, path).count() == 2
 
 
+def test_ledger_shows_a_run_while_it_works_and_its_error(spark, workdir, monkeypatch):
+    path, led = os.path.join(workdir, "t"), os.path.join(workdir, "ledger")
+    f, l = upload(spark, [(i, "ok.csv", dt.datetime(2025, 1, i), CANONICAL) for i in (1, 2)])
+    seen = []
+
+    def stopped(*args, **kwargs):
+        seen.extend(r.status for r in ledger.run_state(spark.read.parquet(led)).collect())
+        raise RuntimeError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "ingest_batch", stopped)
+        with pytest.raises(RuntimeError, match="disk full"):
+            ingest.run_upload(spark, path, led, f, l, _fetches(spark, []), None, None)
+    assert seen == ["RUNNING", "RUNNING"]
+    states = ledger.run_state(spark.read.parquet(led)).collect()
+    assert all(r.status == "FAILED" and "disk full" in r.log for r in states) and len(states) == 2
+
+
+def test_ledger_numbers_are_unique_at_any_partition_count(spark):
+    files, _ = upload(spark, [(i, "a.csv", dt.datetime(2025, 1, 1 + i % 28), "date") for i in range(60)])
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        runs = ingest.number_runs(files.repartition(20)).orderBy("n").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert [r.n for r in runs] == list(range(60))
+    assert [(r.received_at, r.file_id) for r in runs] == sorted((r.received_at, r.file_id) for r in runs)
+
+
+def test_holidays_of_chosen_years(spark, workdir):
+    path = os.path.join(workdir, "t")
+    f, l = upload(spark, [(1, "a.csv", dt.datetime(2027, 1, 2), "date,item,qty\n1/1/2027,x,1\n2/1/2027,x,1")])
+    ingest.ingest_batch(spark, path, f, l, _fetches(spark, []), None, None, years=[2027])
+    rows = fact_table.read_sales_table(spark, path).orderBy("sale_day_manual").collect()
+    assert [r.is_holiday for r in rows] == [1, 0]
+
+
 def test_add_weather_columns_to_catalog_table(spark, workdir):
     spark.sql("DROP TABLE IF EXISTS old_sales")
     spark.sql(f"CREATE TABLE old_sales (sale_day_manual DATE, item_name STRING, quantity INT) "
