@@ -26,23 +26,25 @@ LEAST_RATIO = 12.0
 
 # Labelled strings of each kind from which the models are estimated.
 SAMPLE_STRINGS = 20_000
+LONGEST_SAMPLE = 200
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", size: int = SAMPLE_STRINGS) -> DataFrame:
     """Training strings: ``string``, ``random``. At most ``size`` of each kind.
 
     Random strings are Base64 digests of texts, several of each. Ordinary ones are long
-    words, names and numbers in the texts themselves, except in values of known forms.
+    words, names and numbers in the texts themselves, of up to ``LONGEST_SAMPLE`` characters,
+    except in values of known forms. Only as many texts are read as the sample needs.
     """
-    texts_ = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("t")).limit(size)
-    salted = texts_.select("t", F.explode(F.sequence(F.lit(1), F.lit(50))).alias("salt")).limit(size)
+    texts_ = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("t"))
+    salted = texts_.select("t", F.explode(F.sequence(F.lit(1), F.lit(50))).alias("salt"))
     digest = F.base64(F.unhex(F.sha2(F.concat(F.col("salt").cast("string"), F.col("t")), 256)))
     random = salted.select(F.rtrim(digest, F.lit("=")).alias("string"))
     known = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]+|AKIA[A-Z0-9]+|[0-9a-f]{16,}"
     words = texts_.select(F.explode(F.expr("regexp_extract_all(t, '[A-Za-z0-9+/_=-]{8,}', 0)")).alias("string"))
-    words = words.filter(~F.col("string").rlike(known))
-    return (random.withColumn("random", F.lit(True))
-            .unionByName(words.limit(size).withColumn("random", F.lit(False))))
+    words = words.filter(~F.col("string").rlike(known) & (F.length("string") <= LONGEST_SAMPLE))
+    rows = [(r.string, is_random) for strings, is_random in ((random, True), (words, False)) for r in strings.take(size)]
+    return docs.sparkSession.createDataFrame(rows, "string string, random boolean")
 
 
 def train(samples: DataFrame) -> np.ndarray:
