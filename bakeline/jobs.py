@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .operators import calendars, conform, ledger, weather
 from .plans import backfill, demand, ingest, reports
-from .schema import DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, TABLE_COLUMNS, WEATHER_COLUMNS
+from .plans.fetch import land_responses
+from .schema import (
+    DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, TABLE_COLUMNS,
+    WEATHER_COLUMNS)
 from .session import new_work_dir
 from .sources import fact_table, uploads
 from .sources import weather as weather_source
@@ -308,13 +311,14 @@ def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast(TableSet(spark, folder).daily_items_sale)
 
 
-def weather_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather responses for the request ranges of every accepted upload: served from
-    earlier landed responses where possible, otherwise requested (here with the
-    offline fetcher, which records each such range as failed)."""
-    from .schema import DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE
+def weather_fetch(spark: SparkSession, folder: str, latitude: float = DEFAULT_LATITUDE,
+                  longitude: float = DEFAULT_LONGITUDE, fetcher: weather_source.Fetcher | None = None
+                  ) -> DataFrame:
+    """Weather responses for the days of every accepted upload, landed for each run: taken
+    from earlier responses where possible, otherwise requested. Without a ``fetcher`` (see
+    :func:`bakeline.sources.weather.http_fetcher`) those ranges are recorded as failed."""
     t = TableSet(spark, folder)
-    chunks = weather.date_chunks(_sales(t))
-    return weather_source.fetch_with_cache(
-        chunks, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE,
-        landed=t.weather_fetches, fetcher=weather_source.offline_fetcher(), pause_s=0.0)
+    return land_responses(
+        _sales(t), t.upload_files, new_work_dir(spark, "weather_fetches"), t.weather_fetches,
+        latitude, longitude, fetcher=fetcher or weather_source.offline_fetcher(),
+        pause_s=0.4 if fetcher else 0.0)

@@ -3,8 +3,15 @@ cached ranges served without a request."""
 
 import datetime as dt
 import json
+import os
 
-from bakeline.sources import weather
+from bakeline.operators import ledger
+from bakeline.plans import ingest
+from bakeline.plans.fetch import weather_on_demand
+from bakeline.schema import DEFAULT_LATITUDE
+from bakeline.sources import fact_table, weather
+
+from .uploads import upload
 
 D = dt.date
 
@@ -46,3 +53,29 @@ def test_cached_ranges_are_not_requested(spark):
         fetcher=weather.offline_fetcher(), pause_s=0.0).collect()}
     assert rows[D(2025, 1, 1)].source == "cache"
     assert rows[D(2025, 3, 1)].source == "request" and rows[D(2025, 3, 1)].error.startswith("offline")
+
+
+def test_upload_job_requests_lands_and_applies_weather(spark, workdir):
+    # Made-up uploads: the archive answers for January, which two of them share, not for February.
+    january = "date,item,sku,qty\n30/01/2025,Scone,s1,9\n31/01/2025,Scone,s1,4"
+    files, lines = upload(spark, [(1, "a.csv", dt.datetime(2025, 2, 3), january),
+                                  (2, "b.csv", dt.datetime(2025, 2, 4), january),
+                                  (3, "c.csv", dt.datetime(2025, 2, 5), "date,item,sku,qty\n02/02/2025,Tart,t1,2")])
+    table, ledger_path, landed = (os.path.join(workdir, n) for n in ("sales", "events", "responses"))
+    ingest.run_upload(spark, table, ledger_path, files, lines,
+                      weather_on_demand(landed, fetcher=_fake_fetcher, pause_s=0.0), None, None)
+    temperatures = {r.sale_day_manual: r.temperature for r in fact_table.read_sales_table(spark, table).collect()}
+    assert temperatures == {D(2025, 1, 30): 20, D(2025, 1, 31): 20, D(2025, 2, 2): None}
+    stored = spark.read.parquet(landed)
+    by_run = {r.job_id: r for r in stored.collect()}
+    assert stored.count() == 3 and {r.latitude for r in by_run.values()} == {DEFAULT_LATITUDE}
+    assert by_run["job-1"].fetched_at == by_run["job-2"].fetched_at  # one request for both
+    state = {r.job_id: r for r in ledger.run_state(spark.read.parquet(ledger_path)).collect()}
+    assert {r.status for r in state.values()} == {"SUCCESS"}
+    assert "2025-02-02 to 2025-02-02: HTTP 503" in state["job-3"].log and "503" not in state["job-1"].log
+
+    # Later uploads take their weather from what has been landed.
+    again, again_lines = upload(spark, [(4, "d.csv", dt.datetime(2025, 2, 6), january)])
+    batch = ingest.ingest_batch(spark, table, again, again_lines, weather_on_demand(
+        landed, landed=stored, fetcher=weather.offline_fetcher(), pause_s=0.0), None, None)
+    assert [(r.job_id, r.error) for r in batch.fetches.collect()] == [("job-4", None)]
