@@ -311,13 +311,17 @@ def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast(TableSet(spark, folder).daily_items_sale)
 
 
-def weather_fetch(spark: SparkSession, folder: str, latitude: float = DEFAULT_LATITUDE,
-                  longitude: float = DEFAULT_LONGITUDE, fetcher: weather_source.Fetcher | None = None
-                  ) -> DataFrame:
+def weather_fetch(spark: SparkSession, folder: str, position: tuple[float, float] | None = None,
+                  fetcher: weather_source.Fetcher | None = None) -> DataFrame:
     """Weather responses for the days of every accepted upload, landed for each run: taken
     from earlier responses where possible, otherwise requested. Without a ``fetcher`` (see
-    :func:`bakeline.sources.weather.http_fetcher`) those ranges are recorded as failed."""
+    :func:`bakeline.sources.weather.http_fetcher`) those ranges are recorded as failed.
+    ``position`` (latitude, longitude) is by default that of the latest earlier response."""
     t = TableSet(spark, folder)
+    if position is None:
+        known = t.weather_fetches.filter("latitude IS NOT NULL AND longitude IS NOT NULL")
+        position = known.agg(F.max_by(F.struct("latitude", "longitude"), "fetched_at")).first()[0]
+    latitude, longitude = position or (DEFAULT_LATITUDE, DEFAULT_LONGITUDE)
     return land_responses(
         _sales(t), t.upload_files, new_work_dir(spark, "weather_fetches"), t.weather_fetches,
         latitude, longitude, fetcher=fetcher or weather_source.offline_fetcher(),
