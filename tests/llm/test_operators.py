@@ -91,10 +91,21 @@ def test_repeated_lines_leave_one_occurrence(spark, odd):
     docs = spark.createDataFrame([(1, f"{line}\nshort\n{other}"), (2, f"short\n{line.upper()}\nend"), (3, changed(line, 4)), (4, line), (5, None)], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got[1] == (f"{line}\nshort\n{other}", 0) and got[2] == ("short\nend", 1)
-    assert got[4] == ("", 1) and got[5] == (None, 0)
+    assert got[3] == ("", 1) and got[4] == ("", 1) and got[5] == (None, 0)
     assert line_dedup.remove_repeated_lines(odd).count() == odd.count()
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    rows = []
+    for i, n in enumerate(n for n in (6, 9, 10, 12, 20, 30, 60, 150) for _ in range(40)):
+        line = prose(n)
+        rows += [(i, line), (1000 + i, changed(line, *RNG.sample(range(n), n // 5))), (2000 + i, changed(line, *RNG.sample(range(n), n // 3 + 1)))]
+    got = {r.doc_id: r.n_removed for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for at in range(0, 320, 40):
+        assert sum(got[1000 + i] for i in range(at, at + 40)) >= 38, at
+    assert not any(n for i, n in got.items() if i < 1000)
+
+
 def test_secrets_of_known_forms_and_random_strings(spark):
     texts = [prose(80) + " some_long_identifier_name another-ordinary-file-name" for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
