@@ -106,6 +106,11 @@ def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
     assert not any(n for i, n in got.items() if i < 1000)
 
 
+def test_short_lines_repeat_too(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved\n---\n}"), (2, "x\nAll rights reserved.\n---\n}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: "All rights reserved\n---\n}", 2: "x\n---\n}"}
+
+
 def test_secrets_of_known_forms_and_random_strings(spark):
     texts = [prose(80) + " some_long_identifier_name another-ordinary-file-name" for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
