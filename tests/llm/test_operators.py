@@ -111,6 +111,12 @@ def test_short_lines_repeat_too(spark):
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: "All rights reserved\n---\n}", 2: "x\n---\n}"}
 
 
+def test_rows_that_differ_in_their_numbers_stay(spark):
+    # Made-up measurements.
+    docs = spark.createDataFrame([(1, "Mean temperature at Sydney airport 2021-01-03 22.1\nMean temperature at Sydney airport 2021-01-04 23.4")], "doc_id long, text string")
+    assert line_dedup.remove_repeated_lines(docs).first().n_removed == 0
+
+
 def test_secrets_of_known_forms_and_random_strings(spark):
     texts = [prose(80) + " some_long_identifier_name another-ordinary-file-name" for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
