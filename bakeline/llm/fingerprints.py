@@ -2,15 +2,15 @@
 
 Each pair of neighbouring words is hashed to as many bits as the fingerprint has; every
 bit of the hash votes for or against that bit, weighted by how often the pair occurs.
-Fingerprints within a small radius share some blocks of bits unchanged, so tables keyed by
-combinations of blocks hold all of them.
+Fingerprints within a radius differ in few bits in at least one block, so looking up each
+block of a query with up to so many bits flipped finds all of them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 from itertools import combinations
-from operator import add, and_
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
@@ -19,9 +19,10 @@ from .frames import add_columns, raw_texts
 from .shingles import mix, shingle_hashes, word_hashes
 
 BITS = 128
-# The search's radius, and the blocks a fingerprint is cut into: of 8 blocks at least 2
-# stay the same if at most 6 bits differ.
-RADIUS, BLOCKS = 6, 8
+# The search's radius, which nearly all texts with four fifths of their five-word runs in
+# common lie within, and the blocks a fingerprint is cut into: if at most 20 bits differ, at
+# most 2 do in one of 8 blocks.
+RADIUS, BLOCKS = 20, 8
 # Words in a term, and terms voting at a time (bounds memory for very long texts).
 TERM_WORDS, TERMS_AT_ONCE = 2, 1 << 15
 
@@ -66,27 +67,25 @@ def count_within(docs: DataFrame, queries: DataFrame, radius: int = RADIUS, bloc
     number of rows of ``docs`` whose fingerprint differs in at most ``radius`` bits.
 
     Every row is found. Rows with equal fingerprints are counted first, so copies cost
-    nothing more; null fingerprints are left out.
+    nothing more; null fingerprints are left out. Only queries are looked up with flipped
+    bits, so they should be much fewer than the rows.
     """
-    digits = BITS // 4 // blocks
-    kept = blocks - radius
-    if kept < 1 or digits * blocks * 4 != BITS:
-        raise ValueError("blocks must divide the fingerprint and outnumber the radius")
+    digits, flips = BITS // 4 // blocks, radius // blocks
+    if digits * blocks * 4 != BITS or digits > 8:
+        raise ValueError("blocks must divide the fingerprint into at most 32 bits each")
+    masks = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(4 * digits), n)]
 
-    tables = list(combinations(range(blocks), kept))
-
-    def block(fingerprint: str, b: int) -> Column:
-        return F.substring(fingerprint, 1 + digits * b, digits)
-
-    def keyed(rows: DataFrame, fingerprint: str) -> DataFrame:
-        keys = [F.concat(*[block(fingerprint, b) for b in chosen]) for chosen in tables]
-        return rows.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+    def cut(fingerprint: str) -> Column:
+        return F.array(*[F.conv(F.substring(fingerprint, 1 + digits * b, digits), 16, 10).cast("long") for b in range(blocks)])
 
     held = docs.groupBy(F.col(fingerprint).alias("held")).agg(F.count("*").alias("n")).filter("held IS NOT NULL")
     asked = queries.select(F.col(fingerprint).alias("asked")).filter("asked IS NOT NULL").distinct()
-    # A pair that several tables hold counts in the first of them.
-    first = F.coalesce(*[F.when(reduce(and_, [block("held", b) == block("asked", b) for b in chosen]), n)
-                         for n, chosen in enumerate(tables)])
-    pairs = keyed(held, "held").join(keyed(asked, "asked"), ["table", "key"])
-    return (pairs.filter((distance(F.col("held"), F.col("asked")) <= radius) & (first == F.col("table")))
+    held = held.select("n", cut("held").alias("held")).select("*", F.posexplode("held").alias("block", "key"))
+    asked = asked.select("asked", cut("asked").alias("parts")).select("*", F.posexplode("parts").alias("block", "part"))
+    asked = (asked.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
+             .select("asked", "parts", "block", F.col("part").bitwiseXOR(F.col("mask")).alias("key")))
+    apart = [F.bit_count(F.get("held", F.lit(b)).bitwiseXOR(F.get("parts", F.lit(b)))) for b in range(blocks)]
+    # A pair that several blocks lead to counts in the first of them.
+    first = F.coalesce(*[F.when(bits <= flips, b) for b, bits in enumerate(apart)])
+    return (held.join(asked, ["block", "key"]).filter((reduce(add, apart) <= radius) & (first == F.col("block")))
             .groupBy(F.col("asked").alias("fingerprint")).agg(F.sum("n").alias("n_near")))

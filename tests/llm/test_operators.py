@@ -144,8 +144,17 @@ def test_fingerprints_and_search_equal_brute_force(spark, odd):
     docs = fingerprints.add_fingerprint(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).cache()
     bits = {r.doc_id: int(r.fingerprint, 16) for r in docs.collect()}
     assert bits[0] == bits[1] and bits[len(texts) - 1] == bits[len(texts) - 2] == 0
-    expected = {f"{a:032x}": sum((a ^ b).bit_count() <= 6 for b in bits.values()) for a in bits.values()}
-    assert {r.fingerprint: r.n_near for r in fingerprints.count_within(docs, docs).collect()} == expected
+    for radius, found in ((6, fingerprints.count_within(docs, docs, 6)), (20, fingerprints.count_within(docs, docs))):
+        expected = {f"{a:032x}": sum((a ^ b).bit_count() <= radius for b in bits.values()) for a in bits.values()}
+        assert {r.fingerprint: r.n_near for r in found.collect()} == expected
+
+
+def test_search_finds_near_copies(spark):
+    base = prose(300)
+    copies = [changed(base, *RNG.sample(range(300), 6)) for _ in range(40)]
+    docs = fingerprints.add_fingerprint(spark.createDataFrame([(t,) for t in [base, *copies]], "text string")).cache()
+    own = docs.filter(docs.text == base)
+    assert fingerprints.count_within(docs, own).first().n_near >= 38
 
 
 def test_sources_reach_their_weights(spark, odd):
