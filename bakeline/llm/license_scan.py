@@ -1,9 +1,8 @@
-"""Find licence notices with a positional index of the licences' rare words.
+"""Find licence notices by key phrases and the words around them.
 
-Of each text, the licence words that are rarest in the whole corpus are looked up in the
-index, which lists where each template has them. Words that keep their distance vote for
-the same place of a template in the text. The best places are accepted if the template's
-key phrases stand there word for word.
+Each phrase is looked up by its word that is rarest in the whole corpus. Where a template's
+key phrase stands word for word, all of the template's words are compared with the text; the
+place is accepted if enough of them, weighted by rarity, stand there too.
 """
 
 from __future__ import annotations
@@ -48,9 +47,7 @@ TEMPLATES = (
 # Short phrases that name a licence by themselves, wherever they stand.
 NAMING_PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
-# How many of a text's rarest licence words are looked up, and the share of a template's
-# weight that must be found in place.
-RARE_WORDS = 32
+# The share of a template's weight that must be found in place.
 LEAST_SCORE = 0.5
 
 _NO_WORD = {*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)}
@@ -83,23 +80,22 @@ def document_frequencies(docs: DataFrame, vocabulary: set[bytes], text: str = "t
 
 
 class TemplateIndex:
-    """Where each template has which word, and how much the word weighs."""
+    """The templates' words, how much they weigh, and the phrases that lead to them."""
 
     def __init__(self, templates: tuple[Template, ...], naming: tuple, frequencies: dict[bytes, int], total: int):
         self.labels = [t.label for t in templates]
         self.idf: dict[bytes, float] = {}
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        texts = [words_of(t.text.encode()) for t in templates]
+        self.texts = texts = [words_of(t.text.encode()) for t in templates]
         self.phrases = [[words_of(p.encode()) for p in t.phrases] for t in templates]
         self.naming = [(words_of(p.encode()), label) for p, label in naming]
         for word in {w for words in [*texts, *(p for p, _ in self.naming), *(p for ps in self.phrases for p in ps)] for w in words}:
             self.idf[word] = math.log((total + 1) / (frequencies.get(word, 0) + 0.5))
-        self.weight = []
-        for t, words in enumerate(texts):
-            for position, word in enumerate(words):
-                self.postings[word].append((t, position))
-            self.weight.append(sum(max(self.idf[w], 0.01) for w in words))
-        self.anchor = [max(p, key=lambda w: (self.idf[w], w)) for p, _ in self.naming]
+        self.weight = [sum(max(self.idf[w], 0.01) for w in words) for words in texts]
+        self.anchor = [self._rarest(p) for p, _ in self.naming]
+        self.phrase_anchor = [[self._rarest(p) for p in ps] for ps in self.phrases]
+
+    def _rarest(self, phrase: list[bytes]) -> bytes:
+        return max(phrase, key=lambda w: (self.idf[w], w))
 
     def scan(self, words: list[bytes]) -> tuple[list[tuple[int, str]], set[str], float]:
         """Places of naming phrases with their labels; all labels; the best score."""
@@ -107,44 +103,38 @@ class TemplateIndex:
         named, labels, score = [], set(), 0.0
         if len(present) < 2:
             return named, labels, score
-        rare = {*sorted(present, key=lambda w: (-self.idf[w], w))[:RARE_WORDS], *(a for a in self.anchor if a in present)}
+        possible = [(t, phrase, anchor) for t, phrases in enumerate(self.phrases)
+                    for phrase, anchor in zip(phrases, self.phrase_anchor[t]) if present.issuperset(phrase)]
+        anchors = {*(a for _, _, a in possible), *(a for a in self.anchor if a in present)}
         places = defaultdict(list)
         for i, word in enumerate(words):
-            if word in rare:
+            if word in anchors:
                 places[word].append(i)
         for (phrase, label), anchor in zip(self.naming, self.anchor):
-            before = phrase.index(anchor)
-            for i in places.get(anchor, ()):
-                if i >= before and words[i - before:i - before + len(phrase)] == phrase:
-                    named.append((i - before, label))
+            named.extend((i, label) for i in self._found(phrase, anchor, places, words))
         if named:
             labels.update(label for _, label in named)
             score = 1.0
-        possible = {t for t, phrases in enumerate(self.phrases) if any(present.issuperset(p) for p in phrases)}
-        if possible:
-            votes = defaultdict(float)
-            for word, found in places.items():
-                postings = [(t, p) for t, p in self.postings[word] if t in possible]
-                for i in found if postings else ():
-                    for t, p in postings:
-                        votes[t, i - p] += max(self.idf[word], 0.01)
-            for (t, at), weight in votes.items():
-                share = min(1.0, weight / self.weight[t])
-                if share >= LEAST_SCORE and (share > score or self.labels[t] not in labels) and self._verified(t, at, words):
+        for t, phrase, anchor in possible:
+            if score == 1.0 and self.labels[t] in labels:
+                continue
+            starts = [p for p, word in enumerate(self.texts[t]) if word == phrase[0]]
+            for i in self._found(phrase, anchor, places, words):
+                share = max((self._share(t, i - p, words) for p in starts), default=0.0)
+                if share >= LEAST_SCORE:
                     labels.add(self.labels[t])
                     score = max(score, share)
         return named, labels, score
 
-    def _verified(self, t: int, at: int, words: list[bytes]) -> bool:
-        """Whether a key phrase of template ``t`` stands where it was found."""
-        for phrase in self.phrases[t]:
-            for i in (i for w, i in self._starts(t, phrase)):
-                if at + i >= 0 and words[at + i:at + i + len(phrase)] == phrase:
-                    return True
-        return False
+    def _found(self, phrase: list[bytes], anchor: bytes, places: dict[bytes, list[int]], words: list[bytes]) -> list[int]:
+        """Where the phrase starts in the text, given the places of its rarest word."""
+        before = phrase.index(anchor)
+        return [i - before for i in places.get(anchor, ()) if i >= before and words[i - before:i - before + len(phrase)] == phrase]
 
-    def _starts(self, t: int, phrase: list[bytes]) -> list[tuple[bytes, int]]:
-        return [(phrase[0], p) for template, p in self.postings[phrase[0]] if template == t]
+    def _share(self, t: int, at: int, words: list[bytes]) -> float:
+        """The share of template ``t``'s weight that stands in place if it starts at ``at``."""
+        pairs = zip(self.texts[t][max(0, -at):], words[max(0, at):])
+        return min(1.0, sum(max(self.idf[a], 0.01) for a, b in pairs if a == b) / self.weight[t])
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates: tuple[Template, ...] = TEMPLATES,

@@ -138,6 +138,13 @@ def test_licences_by_phrase_and_by_template(spark, odd):
     assert license_scan.scan_licenses(odd).filter("size(labels) > 0").isEmpty()
 
 
+def test_every_licence_of_a_notices_file_is_found(spark):
+    notices = {t.label: t.text for t in license_scan.TEMPLATES if t.label in ("mit", "apache-2", "bsd", "isc", "gpl-3", "mpl-2")}
+    texts = ["\n\n".join(notices.values()), *(prose(30) for _ in range(50))]
+    found = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).first()
+    assert found.labels == sorted(notices) and found.score == 1
+
+
 def test_fingerprints_and_search_equal_brute_force(spark, odd):
     base = prose(300)
     texts = [base, base, *[changed(base, i) for i in range(0, 60, 3)], *[prose(50) for _ in range(20)], None, ""]
