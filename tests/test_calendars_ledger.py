@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bakeline.functions.dates import easter_sunday
 from bakeline.operators import calendars, ledger
-from bakeline.schema import RUN_EVENTS_SCHEMA
+from bakeline.plans import backfill
+from bakeline.schema import RUN_EVENTS_SCHEMA, TABLE_COLUMNS
 
 D = dt.date
 
@@ -43,6 +45,14 @@ def test_day_flags(spark):
     assert {r.is_local_event for r in no_events.collect()} == {0}
 
 
+def test_holidays_follow_from_the_rules_in_every_year(spark):
+    sales = spark.createDataFrame([(D(2027, 1, 1), 0), (D(2019, 4, 19), 0), (D(2027, 1, 2), 1), (None, 1)],
+                                  "sale_day_manual date, is_holiday smallint")
+    table = sales.select(*[c if c in sales.columns else F.lit(None).alias(c) for c in TABLE_COLUMNS])
+    got = {r.sale_day_manual: r.is_holiday for r in backfill.refresh_day_flags(table, None, None).collect()}
+    assert got == {D(2027, 1, 1): 1, D(2019, 4, 19): 1, D(2027, 1, 2): 0, None: 1}
+
+
 def _events(spark, rows):
     full = [(job, seq, dt.datetime(2025, 1, 1, 0, 0, seq), event, value)
             for job, seq, event, value in rows]
