@@ -37,8 +37,10 @@ def poisson(mean: str, uniform_value: str) -> Column:
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, source: str = "source",
-                     text: str = "text") -> DataFrame:
-    """Mean repetitions per source: ``source``, ``rate``. The total amount of text stays.
+                     text: str = "text", total_scale: float = 1.0) -> DataFrame:
+    """Mean repetitions per source: ``source``, ``rate``. The total amount of text is
+    multiplied by ``total_scale``; a share of exp(-rate) of a source's documents gets no copy,
+    so a higher scale keeps more of them.
 
     ``weights`` gives each source's target share, in any unit; sources that it lacks get
     none. By default all sources weigh the same. A null source is a source of its own, and
@@ -53,19 +55,19 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
         amounts = amounts.join(given, "source", "left").fillna(0.0, ["weight"])
     amounts = amounts.withColumn("weight", F.when(F.col("amount") > 0, F.col("weight")).otherwise(0.0))
     total = amounts.agg(F.sum("amount").alias("amount"), F.sum("weight").alias("weight")).first()
-    scale = (total.amount or 0.0) / (total.weight or 1.0)
+    scale = total_scale * (total.amount or 0.0) / (total.weight or 1.0)
     return amounts.select("source", F.when(F.col("amount") > 0, F.col("weight") * scale / F.col("amount")).otherwise(0.0).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = 0,
-                source: str = "source", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+                source: str = "source", text: str = "text", doc_id: str = "doc_id", total_scale: float = 1.0) -> DataFrame:
     """Repeat each document a Poisson number of times and shuffle the copies globally.
 
     Adds ``copy`` (int, from 1). The mean repetition is that of :func:`repetition_rates`;
     a document may get no copy. Rows with equal id and text get the same number. Documents
     of a source without any text have no copies. An existing column ``copy`` is replaced.
     """
-    rates = repetition_rates(docs, weights, source, text)
+    rates = repetition_rates(docs, weights, source, text, total_scale)
     held = without(docs, ["copy"])
     held = held.select(F.struct("*").alias("row"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
                        F.col(doc_id).alias("id"), uniform(F.lit(seed), F.col(doc_id), F.col(text)).alias("u"))

@@ -169,6 +169,8 @@ def test_sources_reach_their_weights(spark, odd):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = {r.source: r["count"] for r in source_mix.mix_sources(docs).groupBy("source").count().collect()}
     assert all(abs(n - 2000) < 220 for n in mixed.values()), mixed
+    kept = source_mix.mix_sources(docs, {"big": 3.0, "small": 1.0}, total_scale=4.0).select("doc_id").distinct().count()
+    assert kept > 3850  # all but exp(-4) of 4000
     only = source_mix.mix_sources(docs, {"small": 1.0})
     assert [r.source for r in only.select("source").distinct().collect()] == ["small"]
     assert source_mix.mix_sources(docs.limit(0)).count() == 0
