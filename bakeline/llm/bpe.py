@@ -43,7 +43,7 @@ _WIDE_SPACE = re.compile(r" \s| \Z")
 # Merges don't leave these pieces of a word either.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Up to here (Latin, Greek, Cyrillic) Unicode versions agree on which characters are letters.
-_SETTLED = "\u052f"
+SETTLED = "\u052f"
 
 
 def split_words(text: str) -> tuple[list[str], list[str]]:
@@ -91,7 +91,7 @@ class ByteBpe:
         """Apply the merges to one word without special tokens."""
         if not word:
             return []
-        settled = max(word) <= _SETTLED
+        settled = max(word) <= SETTLED
         if settled and word.lstrip(" ").isalpha() and word[:2] != "  ":
             return self._merge(word)
         if settled:
@@ -103,7 +103,7 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _load(path: str) -> ByteBpe:
+def load_tokenizer(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
@@ -115,7 +115,7 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-def _ship(df: DataFrame, path: str, data: bytes | None = None) -> str:
+def ship_file(df: DataFrame, path: str, data: bytes | None = None) -> str:
     """Send a file to every executor, present and future, under a name of its own."""
     name = f"{uuid.uuid4().hex}-{os.path.basename(path)}"
     copy = os.path.join(tempfile.mkdtemp(prefix="bakeline-ship-"), name)
@@ -161,7 +161,7 @@ def build_lexicon(docs: DataFrame, tokenizer: str, text: str = "text", words: in
     """Compile the ``words`` most frequent words of all texts with their ids."""
     top = (word_counts(docs, text).filter(F.octet_length("word").between(1, LEXICON_WORD_BYTES))
            .orderBy(F.desc("n"), "word").limit(words).select("word").collect())
-    model = _load(tokenizer)
+    model = load_tokenizer(tokenizer)
     return compile_lexicon((r.word.encode(), model.ids(r.word)) for r in top)
 
 
@@ -193,10 +193,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", lexicon: bytes |
     Rows with equal texts get equal ids. Existing columns with the two names are replaced.
     """
     lexicon = build_lexicon(docs, tokenizer, text) if lexicon is None else lexicon
-    rules, compiled = _ship(docs, tokenizer), _ship(docs, "lexicon.bin", lexicon)
+    rules, compiled = ship_file(docs, tokenizer), ship_file(docs, "lexicon.bin", lexicon)
 
     def start():
-        model, known = _load(SparkFiles.get(rules)), Lexicon(SparkFiles.get(compiled))
+        model, known = load_tokenizer(SparkFiles.get(rules)), Lexicon(SparkFiles.get(compiled))
         first, rest = _Recent(model, known, ""), _Recent(model, known, " ")
 
         def compute(column):
@@ -221,10 +221,10 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", lexicon: bytes |
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded`` (string), the text that column ``ids`` stands for, special tokens
     included. Bytes that aren't valid UTF-8 become U+FFFD; null or no ids give ''."""
-    rules = _ship(encoded, tokenizer)
+    rules = ship_file(encoded, tokenizer)
 
     def start():
-        table = _load(SparkFiles.get(rules)).token_bytes
+        table = load_tokenizer(SparkFiles.get(rules)).token_bytes
 
         def compute(column):
             return [[b"".join(table[np.frombuffer(i or b"", dtype="<u4")]).decode("utf-8", "replace")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..tables import TableSet
 from .frames import written
-from . import bpe, license_scan, line_dedup, near_duplicates, quality, secret_scan, source_mix, token_counts
+from . import bpe, license_scan, line_dedup, near_duplicates, packing, quality, secret_scan, source_mix, token_counts, whitening
 
 BYTE_BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -87,3 +87,22 @@ def count_unigram_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of tokens under a unigram vocabulary."""
     vocabulary = token_counts.read_vocabulary(tokenizer_file(PIECES))
     return token_counts.count_tokens(_documents(spark, sf_dir, "doc_id", "text"), vocabulary).select("doc_id", "n_tokens")
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the tokens of every document stand in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_documents(spark, sf_dir, "doc_id", "text"), tokenizer_file(BYTE_BPE))
+    small = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack(small)
+
+
+def whiten_embeddings(spark: SparkSession, sf_dir: str, components: int = 8) -> DataFrame:
+    """Every usable embedding on the components that explain most of the variance."""
+    vectors = TableSet(spark, sf_dir).read("embeddings").select("vec_id", "embedding")
+    whitened, explained = whitening.whiten(vectors, components)
+    whitened = written(whitened.drop("embedding"), "whitened")
+    error, n = whitening.identity_error(whitened, len(explained)), whitened.count()
+    shares = F.lit(explained.tolist()).cast("array<double>")
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
