@@ -96,8 +96,12 @@ def create_sales_table(spark: SparkSession, path: str) -> None:
 def write_sales_table(df: DataFrame, path: str) -> None:
     """Write rows into the table, replacing exactly the months present in ``df``
     (dynamic partition overwrite); other months are untouched. Writing the same rows
-    again gives the same table."""
-    (conform_table(df).write.mode("overwrite")
+    again gives the same table.
+
+    Rows are first dealt by month, so that a month has as many files as its size needs, and
+    a large one is still written by several tasks. ``df`` may read the table itself: old files
+    are replaced only when all new ones are complete."""
+    (conform_table(df).hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
 

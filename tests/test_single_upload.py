@@ -9,6 +9,7 @@ import pytest
 from bakeline.operators import ledger
 from bakeline.plans import ingest
 from bakeline.sources import fact_table
+from bakeline.sources.versions import read_latest
 
 from .test_conform import CANONICAL
 from .test_ingest import _fetches
@@ -102,3 +103,37 @@ def test_table_defaults_for_absent_columns(spark, workdir):
     fact_table.write_sales_table(df, path)
     r = fact_table.read_sales_table(spark, path).collect()[0]
     assert (r.quantity, r.is_holiday, r.is_local_event, r.temperature) == (0, 0, 0, None)
+
+
+@pytest.mark.parametrize("step", ["run_counts", "run_outcomes", "write_next", "write_sales_table"])
+def test_a_failed_run_leaves_the_table_as_it_was(spark, workdir, monkeypatch, step):
+    path, led = os.path.join(workdir, "t"), os.path.join(workdir, "ledger")
+    f, l = upload(spark, [(1, "ok.csv", dt.datetime(2025, 1, 1), CANONICAL)])
+    days = os.path.join(workdir, "days")
+
+    def work():
+        ingest.ingest_logged(lambda e: e.write.mode("append").parquet(led), spark, path, f, l,
+                             _fetches(spark, []), None, None, day_weather_path=days)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, step, stopped)
+        with pytest.raises(RuntimeError, match="disk full"):
+            work()
+    assert fact_table.read_sales_table(spark, path).count() == 0
+    assert read_latest(spark, days) is None
+    state = ledger.run_state(spark.read.parquet(led)).first()
+    assert state.status == "FAILED" and "disk full" in state.log
+    work()
+    assert fact_table.read_sales_table(spark, path).count() == 2
+
+
+def test_files_follow_the_size_of_their_month(spark, workdir):
+    path = os.path.join(workdir, "t")
+    days = spark.range(0, 5000, 1, 12).selectExpr("date_add(date'2024-01-01', cast(id % 300 as int)) sale_day_manual",
+                                                  "uuid() item_name", "'NA' variation_id")
+    fact_table.write_sales_table(days, path)
+    stored = fact_table.read_stored(spark, path)
+    assert stored.count() == 5000 and len(stored.inputFiles()) == 10
