@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .operators import calendars, conform, ledger, weather
-from .plans import backfill, demand, ingest, reports
+from .plans import backfill, changes, demand, ingest, reports
 from .plans.fetch import land_responses
 from .schema import (
     DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, TABLE_COLUMNS,
@@ -273,6 +273,13 @@ def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ingest.staging_load(sales)[0].schema).parquet(path)
 
 
+def upload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each accepted upload changed in the fact table: new, corrected and repeated rows."""
+    t = TableSet(spark, folder)
+    batch = ingest.prepare_uploads(t.upload_files, t.upload_lines)
+    return changes.upload_changes(t.daily_items_sale, t.upload_files, batch.validation, batch.sales)
+
+
 # Run ledger --------------------------------------------------------------------------
 
 def run_state(spark: SparkSession, folder: str) -> DataFrame:
