@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .operators import calendars, conform, ledger, weather
-from .plans import backfill, changes, demand, ingest, reports
-from .plans.fetch import land_responses
+from .plans import backfill, changes, demand, fetch, ingest, recovery, reports
 from .schema import (
     DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, TABLE_COLUMNS,
     WEATHER_COLUMNS)
@@ -310,6 +309,20 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.run_counts(batch.validation, batch.sales, batch.files, t.weather_fetches)
 
 
+def retry_stalled_runs(spark: SparkSession, folder: str, area: str = DEFAULT_EVENT_AREA) -> DataFrame:
+    """The files of runs that were cut off or never started, processed again against copies of
+    the fact table and the ledger. The ledger's latest event stands for the present."""
+    t = TableSet(spark, folder)
+    work = new_work_dir(spark, "retry")
+    fact_table.create_sales_table(spark, f"{work}/daily_items_sale")
+    fact_table.write_sales_table(t.daily_items_sale, f"{work}/daily_items_sale")
+    t.run_events.write.parquet(f"{work}/run_events")
+    latest = t.run_events.agg(F.max("ts")).first()[0]
+    return recovery.retry_stalled_runs(
+        spark, f"{work}/daily_items_sale", f"{work}/run_events", t.upload_files, t.upload_lines, t.weather_fetches,
+        t.holiday_days, t.area_events, area, as_of=latest)
+
+
 # Forecast and fetch ------------------------------------------------------------------
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +331,21 @@ def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast(TableSet(spark, folder).daily_items_sale)
 
 
+def fetch_apply_weather(spark: SparkSession, folder: str, fetcher: weather_source.Fetcher | None = None,
+                        pause_s: float = 0.4) -> DataFrame:
+    """Every accepted upload merged into a copy of the fact table, with the weather that the
+    archive has for its days. ``fetcher`` stands for the archive, by default over HTTPS."""
+    t = TableSet(spark, folder)
+    work = new_work_dir(spark, "fetch-apply")
+    path = f"{work}/daily_items_sale"
+    fact_table.create_sales_table(spark, path)
+    fact_table.write_sales_table(t.daily_items_sale, path)
+    files = t.upload_files.withColumn("job_id", F.coalesce("job_id", ingest.derived_job_id("file_id")))
+    ingest.ingest_logged(lambda events: events.write.mode("append").parquet(f"{work}/run_events"), spark, path, files, t.upload_lines,
+                         fetch.weather_on_demand(f"{work}/weather_fetches", fetcher=fetcher, pause_s=pause_s), job=fetch.merge_with_weather)
+    return fact_table.read_sales_table(spark, path)
+
+
 def weather_fetch(spark: SparkSession, folder: str, position: tuple[float, float] | None = None,
                   fetcher: weather_source.Fetcher | None = None) -> DataFrame:
     """Weather responses for the days of every accepted upload, landed for each run: taken
@@ -329,7 +357,7 @@ def weather_fetch(spark: SparkSession, folder: str, position: tuple[float, float
         known = t.weather_fetches.filter("latitude IS NOT NULL AND longitude IS NOT NULL")
         position = known.agg(F.max_by(F.struct("latitude", "longitude"), "fetched_at")).first()[0]
     latitude, longitude = position or (DEFAULT_LATITUDE, DEFAULT_LONGITUDE)
-    return land_responses(
+    return fetch.land_responses(
         _sales(t), t.upload_files, new_work_dir(spark, "weather_fetches"), t.weather_fetches,
         latitude, longitude, fetcher=fetcher or weather_source.offline_fetcher(),
         pause_s=0.4 if fetcher else 0.0)

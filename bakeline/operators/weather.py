@@ -17,7 +17,7 @@ def _rounded(value: Column, target: str) -> Column:
     return F.round(value, 2).cast(WEATHER_TYPES[target])
 
 
-def daily_from_hours(hours: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def daily_from_hours(hours: DataFrame, by: tuple[str, ...] = (), sources: bool = False) -> DataFrame:
     """Roll hours up to one row per (``by``..., local day).
 
     A day takes all its hours from the one fetch with hours on that day that has the
@@ -27,7 +27,8 @@ def daily_from_hours(hours: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     NULL. Means and sums are exact decimals rounded half away from zero.
 
     Hours are first combined per (day, fetch) with map-side partial aggregation, so the
-    shuffle carries at most one row per fetch and day.
+    shuffle carries at most one row per fetch and day. With ``sources``, ``fetched_at`` and
+    ``fetch_id`` of the fetch that a day is taken from are kept.
     """
     h = hours.withColumn("day", F.to_date("time")).filter(F.col("day").isNotNull())
     per_fetch = h.groupBy(*by, "day", "fetch_id", "fetched_at").agg(
@@ -37,9 +38,10 @@ def daily_from_hours(hours: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.mode("weathercode", deterministic=True).alias("weather_code"))
     latest = F.max_by(F.struct("weather_code", "temperature", "humidity", "precipitation"),
                       F.struct("fetched_at", "fetch_id"))
-    per_day = per_fetch.groupBy(*by, "day").agg(latest.alias("w"))
+    source = [F.max(F.struct("fetched_at", "fetch_id")).alias("source")] if sources else []
+    per_day = per_fetch.groupBy(*by, "day").agg(latest.alias("w"), *source)
     return per_day.select(
-        *by, "day",
+        *by, "day", *(["source.fetched_at", "source.fetch_id"] if sources else []),
         F.col("w.weather_code").cast("int").alias("weather_code"),
         _rounded(F.col("w.temperature"), "temperature").alias("temperature"),
         _rounded(F.col("w.humidity"), "humidity").alias("humidity"),

@@ -78,6 +78,20 @@ UPLOAD_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+WEATHER_FETCHES_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("job_id", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("timezone", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])
+
 RUN_EVENTS_SCHEMA = T.StructType([
     T.StructField("job_id", T.StringType()),
     T.StructField("seq", T.LongType()),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -93,6 +95,38 @@ def http_fetcher(timeout_s: float = 60.0, url: str = ARCHIVE_URL) -> Fetcher:
     return fetch
 
 
+def remembering(fetcher: Fetcher, folder: str) -> Fetcher:
+    """``fetcher``, but each answer is landed in ``folder`` as soon as it arrives, and a range
+    that has been answered there for the same position is not asked for again. So a task that
+    is repeated after a failure only asks for what is still open; failed requests stay open.
+
+    ``folder`` must be one that all machines share: a path, or an address that Arrow's file
+    systems know.
+    """
+
+    def fetch(latitude, longitude, timezone, start, end):
+        from pyarrow import fs
+
+        local = folder.split(":", 1)[-1] if folder.startswith("file:") else folder
+        system, root = fs.FileSystem.from_uri(local)
+        place = re.sub(r"[^A-Za-z0-9.-]", "-", f"{latitude}_{longitude}_{timezone}_{start}_{end}")
+        path = f"{root}/{place}.json"
+        if system.get_file_info(path).type == fs.FileType.File:
+            with system.open_input_stream(path) as f:
+                return 200, None, f.read().decode("utf-8")
+        status, error, payload = fetch_new(latitude, longitude, timezone, start, end)
+        if error is None and payload is not None:
+            system.create_dir(root, recursive=True)
+            unfinished = f"{path}.{uuid.uuid4().hex}"
+            with system.open_output_stream(unfinished) as f:
+                f.write(payload.encode("utf-8"))
+            system.move(unfinished, path)
+        return status, error, payload
+
+    fetch_new = fetcher
+    return fetch
+
+
 def weather_fetch(chunks: DataFrame, latitude: float, longitude: float, timezone: str,
                   fetcher: Fetcher | None = None, pause_s: float = 0.4,
                   max_parallel: int = 4) -> DataFrame:
