@@ -7,10 +7,12 @@ below the session's shared folder (``spark.checkpoint.dir``) in a new subfolder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .operators import calendars, conform, ledger, weather
-from .plans import backfill, changes, demand, fetch, ingest, recovery, reports
+from .plans import backfill, changes, demand, fetch, forecast, ingest, outlook, recovery, reports
 from .schema import (
     DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, TABLE_COLUMNS,
     WEATHER_COLUMNS)
@@ -20,6 +22,9 @@ from .sources import weather as weather_source
 from .tables import TableSet
 
 
+log = logging.getLogger(__name__)
+
+
 def _sales(t: TableSet) -> DataFrame:
     return conform.conform_uploads(t.upload_files, t.upload_lines)[2]
 
@@ -28,6 +33,13 @@ def _sale_days(t: TableSet) -> DataFrame:
     return _sales(t).select(F.col("sale_day_manual").alias("day")).distinct()
 
 
+def _report(rows: DataFrame, job: str, name: str) -> None:
+    """Write what a job reports beside its result, and log how many rows it is and where."""
+    path = new_work_dir(rows.sparkSession, f"{job}-{name.replace(' ', '-')}")
+    rows.write.parquet(path)
+    log.info("%s: %d %s, listed in %s", job, rows.sparkSession.read.schema(rows.schema).parquet(path).count(), name, path)
+
+
 # Upload conforming -----------------------------------------------------------------
 
 def csv_layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,9 +143,12 @@ def apply_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_weather(spark: SparkSession, folder: str) -> DataFrame:
-    """Weather for the days of the accepted uploads, applied to the fact table."""
+    """Weather for the days of the accepted uploads, applied to the fact table. The days given
+    weather and a log line for each failed range are written beside it."""
     t = TableSet(spark, folder)
-    table, _ = backfill.backfill_weather(t.daily_items_sale, _sale_days(t), t.weather_fetches)
+    table, given = backfill.backfill_weather(t.daily_items_sale, _sale_days(t), t.weather_fetches)
+    _report(given, "backfill_weather", "days given weather")
+    _report(backfill.failed_range_log(weather_source.failed_chunks(t.weather_fetches)), "backfill_weather", "failed weather requests")
     return table
 
 
@@ -184,8 +199,9 @@ def holiday_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def apply_holiday_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Holiday flags set on every row of the uploaded days."""
     t = TableSet(spark, folder)
-    table, _ = backfill.set_day_flags(t.daily_items_sale, _sale_days(t), t.holiday_days, None,
-                                      events=False)
+    table, flags = backfill.set_day_flags(t.daily_items_sale, _sale_days(t), t.holiday_days, None,
+                                          events=False)
+    _report(flags.select("day", "is_holiday"), "apply_holiday_flags", "days checked for holidays")
     return table
 
 
@@ -193,8 +209,9 @@ def apply_event_flags(spark: SparkSession, folder: str, area: str = DEFAULT_EVEN
                       ) -> DataFrame:
     """Local-event flags set on every row of the uploaded days for one area."""
     t = TableSet(spark, folder)
-    table, _ = backfill.set_day_flags(t.daily_items_sale, _sale_days(t), None, t.area_events,
-                                      area, holidays=False)
+    table, flags = backfill.set_day_flags(t.daily_items_sale, _sale_days(t), None, t.area_events,
+                                          area, holidays=False)
+    _report(flags.select("day", "is_local_event"), "apply_event_flags", "days checked for local events")
     return table
 
 
@@ -268,7 +285,7 @@ def staging_load(spark: SparkSession, folder: str) -> DataFrame:
     """Clean upload rows loaded into the staging table, each file one load."""
     path = new_work_dir(spark, "staging_sales_unpivot")
     sales = _sales(TableSet(spark, folder))
-    ingest.load_staging(spark, path, sales)
+    _report(ingest.load_staging(spark, path, sales), "staging_load", "rejected loads")
     return spark.read.schema(ingest.staging_load(sales)[0].schema).parquet(path)
 
 
@@ -327,8 +344,17 @@ def retry_stalled_runs(spark: SparkSession, folder: str, area: str = DEFAULT_EVE
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Demand forecast per row of the enriched sales table, last four weeks held out."""
-    from .plans.forecast import sales_forecast as forecast
-    return forecast(TableSet(spark, folder).daily_items_sale)
+    return forecast.sales_forecast(TableSet(spark, folder).daily_items_sale)
+
+
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item, how far the forecast is off on the last four weeks, against the item's mean."""
+    return forecast.item_accuracy(TableSet(spark, folder).daily_items_sale)
+
+
+def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected quantity of every item and variation on each of the coming 14 days."""
+    return outlook.demand_outlook(TableSet(spark, folder).daily_items_sale)
 
 
 def fetch_apply_weather(spark: SparkSession, folder: str, fetcher: weather_source.Fetcher | None = None,

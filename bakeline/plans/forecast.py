@@ -52,8 +52,13 @@ def _conditions(df: DataFrame) -> DataFrame:
 
 
 def _base(df: DataFrame, levels: DataFrame, weekdays: DataFrame) -> DataFrame:
-    out = df.join(levels, list(ITEM), "left").join(weekdays, [*ITEM, "dow"], "left")
-    return out.withColumn("base", F.coalesce(F.col("level"), F.lit(0.0))
+    """Rows with the level of their item and variation; a new variation takes its item's level,
+    a new item that of all items."""
+    items = levels.groupBy("item_name").agg((F.sum("total") / F.sum("rows")).alias("item_level"))
+    any_level = levels.agg(F.sum("total") / F.sum("rows")).first()[0]
+    out = (df.join(levels.select(*ITEM, "level"), list(ITEM), "left").join(weekdays, [*ITEM, "dow"], "left")
+           .join(items, "item_name", "left"))
+    return out.withColumn("base", F.coalesce("level", "item_level", F.lit(any_level or 0.0))
                           * F.coalesce(F.col("dow_factor"), F.lit(1.0)))
 
 
@@ -78,7 +83,7 @@ VARIANTS = (
 
 def _fit_predict(train: DataFrame, score: DataFrame, parts: tuple[str, ...]) -> DataFrame:
     """Fit the factors named in ``parts`` on ``train`` and add ``forecast`` to ``score``."""
-    levels = train.groupBy(*ITEM).agg(F.avg("quantity").cast("double").alias("level"))
+    levels = train.groupBy(*ITEM).agg(F.avg("quantity").cast("double").alias("level"), F.sum("quantity").alias("total"), F.count("*").alias("rows"))
     if "dow" in parts:
         dows = train.groupBy(*ITEM, "dow").agg(F.sum("quantity").alias("s"),
                                                 F.count(F.lit(1)).alias("n"))
@@ -142,3 +147,17 @@ def forecast_accuracy(scored: DataFrame) -> DataFrame:
     return scored.groupBy("split").agg(
         F.avg(F.abs(F.col("quantity") - F.col("forecast"))).alias("mae"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def item_accuracy(table: DataFrame, days: int = DEFAULT_HOLDOUT_DAYS) -> DataFrame:
+    """How far the forecast is off for each item on the last ``days`` days, after fitting on the
+    days before: ``item_name``, ``n_rows``, ``forecast_mae`` and ``baseline_mae``.
+
+    The baseline always forecasts the item's mean so far; it is null for an item without history.
+    """
+    scored = sales_forecast(table, holdout_days=days)
+    means = scored.filter("split = 'train'").groupBy("item_name").agg(F.avg("quantity").alias("mean"))
+    held = scored.filter("split = 'holdout'").join(means, "item_name", "left")
+    return held.groupBy("item_name").agg(
+        F.count("*").alias("n_rows"), F.avg(F.abs(F.col("quantity") - F.col("forecast"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("quantity") - F.col("mean"))).alias("baseline_mae"))

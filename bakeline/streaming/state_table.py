@@ -1,8 +1,10 @@
-"""A keyed table kept current in place: rows are replaced by key, bucket by bucket."""
+"""A keyed table kept current in place: rows are merged by key, bucket by bucket."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.fact_table import table_exists
 
@@ -15,22 +17,13 @@ def bucket_of(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
 
 
-def upsert_rows(spark: SparkSession, path: str, rows: DataFrame, key: str) -> None:
-    """Replace the rows of ``path`` whose ``key`` appears in ``rows`` (and add new
-    ones), rewriting only the touched buckets. Re-running with the same rows gives the
-    same table."""
-    new = rows.withColumn("bucket", bucket_of(key))
+def merge_rows(spark: SparkSession, path: str, rows: DataFrame, key: str, merged: Sequence[Column]) -> None:
+    """Merge ``rows`` into the table at ``path``: rows with the same ``key`` are aggregated by
+    ``merged``. Only buckets with such keys are read and rewritten; old files are replaced when
+    the new ones are complete."""
+    new = rows.withColumn("bucket", bucket_of(key)).checkpoint(eager=True)
     if table_exists(spark, path):
-        old = spark.read.schema(new.schema).parquet(path)
-        touched = new.select("bucket").distinct()
-        kept = (old.join(F.broadcast(touched), "bucket", "left_semi")
-                .join(new.select(key), key, "left_anti"))
-        new = kept.unionByName(new)
-    # Materialized first, so the overwrite never reads the files it replaces.
-    new = new.checkpoint(eager=True)
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def read_rows(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+        new = spark.read.schema(new.schema).parquet(path).filter(F.col("bucket").isin(touched)).unionByName(new)
+    (new.groupBy(key, "bucket").agg(*merged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
-import unicodedata
 from zoneinfo import ZoneInfo
 
 import pandas as pd
@@ -76,11 +75,6 @@ def delimiter(header: str) -> str:
     return "," if best[0] == 0 else best[2]
 
 
-def clean(name: str) -> str:
-    letters = [c for c in unicodedata.normalize("NFKC", name.lower()) if c != "\ufeff"]
-    return re.sub(r"\s+", "_", ustrip("".join(letters))).lower()
-
-
 def ustrip(s):
     return None if s is None else re.sub(r"^\s+|\s+$", "", s, flags=re.UNICODE)
 
@@ -143,7 +137,7 @@ def quantity(raw):
     return int(math.trunc(x)) if math.isfinite(x) else 0
 
 
-def read_uploads(files: pd.DataFrame, lines: pd.DataFrame):
+def read_uploads(files: pd.DataFrame, lines: pd.DataFrame, names: dict[str, str]):
     """(layouts, header maps, validation, sale rows) as plain lists of dicts."""
     lines = lines.drop_duplicates(["file_id", "line_no"])
     by_file = {fid: g.sort_values("line_no") for fid, g in lines.groupby("file_id")}
@@ -170,9 +164,9 @@ def read_uploads(files: pd.DataFrame, lines: pd.DataFrame):
             if name in seen:
                 continue
             seen.add(name)
-            target = ALIASES.get(clean(name))
+            target = ALIASES.get(names[name])
             if target:
-                pos[target] = (k, clean(name))
+                pos[target] = (k, names[name])
         for target, (k, h) in pos.items():
             headers.append(dict(file_id=f.file_id, target=target, position=k, header=h))
         data = []

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from bakeline.functions.text import clean_header
 from bakeline.operators import conform
 
 from .uploads import at, upload
@@ -126,3 +127,18 @@ def test_year_first_days_with_short_parts(spark):
     validation, sales = _sales(spark, [(1, "short.csv", at(1), text)])
     assert validation.collect()[0].accepted
     assert {r.sale_day_manual for r in sales.collect()} == {D(2025, 9, 5)}
+
+
+# Raw header names and what they are read as: full-width letters, byte-order marks, ligatures,
+# white space of all kinds.
+HEADER_NAMES = {
+    "Item Name": "item_name", "  QTY ": "qty", "\ufeffDate": "date", "Item\t Variation  ID": "item_variation_id",
+    "\uff29\uff54\uff45\uff4d": "item", "Cat\u00a0Name": "cat_name", "\u3000SKU\u3000": "sku", "o\ufb03ce": "office",
+    "Gross-Sales": "gross-sales", "created_at": "created_at", "": "", "Caf\u0065\u0301": "caf\u00e9", "a\ufeffb": "ab",
+}
+
+
+def test_header_names_are_cleaned(spark):
+    names = spark.createDataFrame([(n,) for n in HEADER_NAMES], "name string")
+    got = {r.name: r.header for r in names.select("name", clean_header(names.name).alias("header")).collect()}
+    assert got == HEADER_NAMES

@@ -79,3 +79,25 @@ def test_upload_job_requests_lands_and_applies_weather(spark, workdir):
     batch = ingest.ingest_batch(spark, table, again, again_lines, weather_on_demand(
         landed, landed=stored, fetcher=weather.offline_fetcher(), pause_s=0.0), None, None)
     assert [(r.job_id, r.error) for r in batch.fetches.collect()] == [("job-4", None)]
+
+
+def test_a_killed_task_asks_only_for_what_is_still_open(spark, workdir):
+    asked = os.path.join(workdir, "asked")
+
+    def dies_once(latitude, longitude, timezone, start, end):
+        # Made-up archive: the task that asks for the third range is killed, the first time.
+        with open(asked, "a") as f:
+            f.write(f"{start}\n")
+        if start == D(2025, 1, 3) and open(asked).read().count(str(start)) == 1:
+            os._exit(1)
+        return _fake_fetcher(latitude, longitude, timezone, start, end)
+
+    days = [D(2025, 1, 1), D(2025, 1, 2), D(2025, 1, 3), D(2025, 2, 1)]
+    chunks = spark.createDataFrame([(d, d) for d in days], "chunk_start date, chunk_end date")
+    fetcher = weather.remembering(dies_once, os.path.join(workdir, "answers"))
+    for _ in range(2):
+        got = weather.weather_fetch(chunks, -33.9, 151.2, "Australia/Sydney", fetcher, pause_s=0.0, max_parallel=1).collect()
+        assert {r.chunk_start for r in got if r.error is None} == set(days[:3])
+    times = [open(asked).read().count(str(d)) for d in days]
+    # Each answered range once, and the third again after its task died; the failed one each time.
+    assert times[:3] == [1, 1, 2] and times[3] >= 2

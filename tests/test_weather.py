@@ -100,3 +100,12 @@ def test_apply_weather_overwrites_with_nulls(spark):
     assert out["Bun"].temperature == Dec("1.00")
     assert weather.apply_weather(table, daily).count() == 2
     assert daily.filter(F.col("day") == D(2024, 12, 25)).count() == 1
+
+
+def test_backfill_logs_failed_ranges_and_days(spark, caplog):
+    from bakeline import jobs
+    from .conftest import data_dir
+    with caplog.at_level("INFO", logger="bakeline.jobs"):
+        jobs.backfill_weather(spark, data_dir("sf0.001"))
+    failed = jobs.failed_chunks(spark, data_dir("sf0.001")).count()
+    assert f"backfill_weather: {failed} failed weather requests" in caplog.text and "days given weather" in caplog.text
