@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from ..session import new_work_dir, ship_package
@@ -22,14 +24,42 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df if len(keep) == len(df.columns) else df.select(*[F.col(f"`{c}`") for c in keep])
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+# Folders of tables written in each open block of :func:`temporary_tables`, the innermost last.
+_TEMPORARY: list[list[str]] = []
+
+
+def written(df: DataFrame, name: str, outlives: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back: it is computed once,
-    later plans read only the columns they need, and lost executors cost nothing."""
+    later plans read only the columns they need, and lost executors cost nothing.
+
+    Within a block of :func:`temporary_tables` the table is deleted when the block ends, or, if
+    it ``outlives`` the block, when the next outer one does.
+    """
     path = f"{new_work_dir(df.sparkSession, name)}/table.parquet"
+    if len(_TEMPORARY) > outlives:
+        _TEMPORARY[-1 - outlives].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`written` makes in this block when it ends. No DataFrame that
+    reads them may be used afterwards."""
+    _TEMPORARY.append([])
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        for path in _TEMPORARY.pop():
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        # Spark deletes a plan's shuffle files when the plan is garbage; a driver with much free
+        # memory would let them pile up.
+        gc.collect()
+        jvm.System.gc()
+
+
 def slices(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``limit`` bytes."""
     step = max(1, int(batch.num_rows * limit / max(batch.nbytes, 1)))

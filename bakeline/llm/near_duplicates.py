@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from ..operators.joins import join_lookup
 from ..session import ship_package
 from .components import connected_groups
-from .frames import add_columns, raw_texts, written
+from .frames import add_columns, raw_texts, temporary_tables, written
 from .shingles import mix, shingle_hashes, word_hashes
 
 NGRAM_WORDS = 5
@@ -175,8 +175,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The documents without those that :func:`near_duplicates` links to one with a lower
     id, directly or through others. Rows without an id stay."""
-    repeated = near_duplicates(docs, text, doc_id).filter("doc_id != class_id").select("doc_id").distinct()
-    repeated = written(repeated, "repeated")
+    with temporary_tables(docs.sparkSession):
+        repeated = near_duplicates(docs, text, doc_id).filter("doc_id != class_id").select("doc_id").distinct()
+        repeated = written(repeated, "repeated", outlives=True)
     if repeated.count() <= BROADCAST_ROWS:
         repeated = F.broadcast(repeated)
     return docs.join(repeated, docs[doc_id].cast("long") == repeated["doc_id"], "left_anti")
