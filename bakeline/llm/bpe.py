@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
 from ..session import ship_package
-from .frames import add_columns, slices, texts
+from .frames import add_columns, slices, temporary_tables, texts, written
 from .lexicon import Lexicon, compile_lexicon
 
 # Words in the compiled lexicon, and the longest word it takes (UTF-8 bytes): with these
@@ -157,12 +157,28 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def frequent_words(docs: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> list[str]:
+    """The most frequent words of all texts: at most ``words``, each found at least twice.
+
+    The words are counted by how frequent they are first, in steps of about a hundredth; only
+    those that are frequent enough are sent to the driver.
+    """
+    with temporary_tables(docs.sparkSession):
+        counts = word_counts(docs, text).filter((F.col("n") > 1) & F.octet_length("word").between(1, LEXICON_WORD_BYTES))
+        counts = written(counts.select("word", F.floor(F.log2("n") * 64).cast("int").alias("step")), "words")
+        least, total = None, 0
+        for step in counts.groupBy("step").agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect():
+            total += step.n
+            if total > words:
+                break
+            least = step.step
+        return [] if least is None else [r.word for r in counts.filter(F.col("step") >= least).select("word").collect()]
+
+
 def build_lexicon(docs: DataFrame, tokenizer: str, text: str = "text", words: int = LEXICON_WORDS) -> bytes:
-    """Compile the ``words`` most frequent words of all texts with their ids."""
-    top = (word_counts(docs, text).filter(F.octet_length("word").between(1, LEXICON_WORD_BYTES))
-           .orderBy(F.desc("n"), "word").limit(words).select("word").collect())
+    """Compile the most frequent words of all texts with their ids."""
     model = load_tokenizer(tokenizer)
-    return compile_lexicon((r.word.encode(), model.ids(r.word)) for r in top)
+    return compile_lexicon((word.encode(), model.ids(word)) for word in frequent_words(docs, text, words))
 
 
 class _Recent(dict):

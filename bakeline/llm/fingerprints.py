@@ -74,18 +74,23 @@ def count_within(docs: DataFrame, queries: DataFrame, radius: int = RADIUS, bloc
     if digits * blocks * 4 != BITS or digits > 8:
         raise ValueError("blocks must divide the fingerprint into at most 32 bits each")
     masks = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(4 * digits), n)]
+    width, each = 4 * digits, blocks // 2
 
-    def cut(fingerprint: str) -> Column:
-        return F.array(*[F.conv(F.substring(fingerprint, 1 + digits * b, digits), 16, 10).cast("long") for b in range(blocks)])
+    def cut(rows: DataFrame, name: str, *others: str) -> DataFrame:
+        """Each fingerprint as two 64-bit numbers, once for each block's number and key."""
+        key = F.posexplode(F.array(*[F.conv(F.substring(name, 1 + digits * b, digits), 16, 10).cast("long") for b in range(blocks)]))
+        left, right = (F.conv(F.substring(name, at, 16), 16, -10).cast("long") for at in (1, 17))
+        return rows.select(*others, left.alias(f"{name}_left"), right.alias(f"{name}_right"), key.alias("block", "key"))
 
     held = docs.groupBy(F.col(fingerprint).alias("held")).agg(F.count("*").alias("n")).filter("held IS NOT NULL")
     asked = queries.select(F.col(fingerprint).alias("asked")).filter("asked IS NOT NULL").distinct()
-    held = held.select("n", cut("held").alias("held")).select("*", F.posexplode("held").alias("block", "key"))
-    asked = asked.select("asked", cut("asked").alias("parts")).select("*", F.posexplode("parts").alias("block", "part"))
-    asked = (asked.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
-             .select("asked", "parts", "block", F.col("part").bitwiseXOR(F.col("mask")).alias("key")))
-    apart = [F.bit_count(F.get("held", F.lit(b)).bitwiseXOR(F.get("parts", F.lit(b)))) for b in range(blocks)]
+    held, asked = cut(held, "held", "n"), cut(asked, "asked")
+    asked = asked.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>"))).withColumn("key", F.col("key").bitwiseXOR(F.col("mask"))).drop("mask")
+    differ = [F.col(f"held_{side}").bitwiseXOR(F.col(f"asked_{side}")) for side in ("left", "right")]
+    apart = [F.bit_count(F.shiftrightunsigned(differ[b // each], 64 - width * (b % each + 1)).bitwiseAND(F.lit((1 << width) - 1))) for b in range(blocks)]
     # A pair that several blocks lead to counts in the first of them.
     first = F.coalesce(*[F.when(bits <= flips, b) for b, bits in enumerate(apart)])
-    return (held.join(asked, ["block", "key"]).filter((reduce(add, apart) <= radius) & (first == F.col("block")))
-            .groupBy(F.col("asked").alias("fingerprint")).agg(F.sum("n").alias("n_near")))
+    # Spark takes the queries for as small as they were before the masks, and would broadcast them.
+    near = (held.join(asked.hint("merge"), ["block", "key"]).filter((F.bit_count(differ[0]) + F.bit_count(differ[1]) <= radius) & (first == F.col("block")))
+            .groupBy("asked_left", "asked_right").agg(F.sum("n").alias("n_near")))
+    return near.select(F.lower(F.concat(*[F.lpad(F.hex(f"asked_{side}"), 16, "0") for side in ("left", "right")])).alias("fingerprint"), "n_near")
