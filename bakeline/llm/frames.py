@@ -50,14 +50,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        jvm = spark.sparkContext._jvm
         for path in _TEMPORARY.pop():
-            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        # Spark deletes a plan's shuffle files when the plan is garbage; a driver with much free
-        # memory would let them pile up.
-        gc.collect()
-        jvm.System.gc()
+        free_shuffles(spark)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished plans deleted. Spark does so when the driver collects
+    garbage; one with much free memory would let them pile up."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def slices(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
