@@ -145,6 +145,43 @@ def test_every_licence_of_a_notices_file_is_found(spark):
     assert found.labels == sorted(notices) and found.score == 1
 
 
+def test_licences_are_found_with_words_added_or_missing(spark):
+    texts, expected = [], []
+    for template in license_scan.TEMPLATES:
+        words = template.text.split()
+        if len(words) < 25:
+            continue
+        for kind in range(6):  # made-up changes, up to 4 words each
+            copy, n = words.copy(), RNG.randint(1, 4)
+            for at in RNG.sample(range(len(words) // 2 if kind % 2 else len(words) - n), n):
+                copy[at:at + 1] = ["really", copy[at]] if kind < 3 else []
+            texts.append(" ".join([prose(40), *copy, prose(40)]))
+            expected.append(template)
+    rows = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for text, template, row in zip(texts, expected, rows, strict=True):
+        words = b" ".join(license_scan.words_of(text.encode()))
+        phrases = [*template.phrases, *(p for p, label in license_scan.NAMING_PHRASES if label == template.label)]
+        whole = any(b" ".join(license_scan.words_of(p.encode())) in words for p in phrases)
+        assert row.labels == ([template.label] if whole else []), text
+    assert sum(bool(r.labels) for r in rows) > len(rows) / 2
+
+
+def test_naming_phrases_equal_brute_force(spark):
+    words = "under the mit license apache version 2 cc by nc x".split()
+    texts = [" ".join(RNG.choices(words, k=RNG.randint(0, 12)) + phrase.split() * (i % 3) + RNG.choices(words, k=3))
+             for i in range(100) for phrase, _ in license_scan.NAMING_PHRASES]
+    texts += [None, "", "\n", "cc by nc " * 20_000, "license " * 50_000]
+    rows = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    for text, row in zip(texts, rows, strict=True):
+        found, at = (text or "").split(), []
+        for phrase, label in license_scan.NAMING_PHRASES:
+            part = phrase.split()
+            at += [(i, label) for i in range(len(found)) if found[i:i + len(part)] == part]
+        assert [(p.word, p.label) for p in row.named] == sorted(at) and row.n_words == len(found)
+    empty = spark.createDataFrame([], "text string, score string")
+    assert license_scan.scan_licenses(empty).collect() == []
+
+
 def test_fingerprints_and_search_equal_brute_force(spark, odd):
     base = prose(300)
     texts = [base, base, *[changed(base, i) for i in range(0, 60, 3)], *[prose(50) for _ in range(20)], None, ""]
