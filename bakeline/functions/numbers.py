@@ -17,6 +17,11 @@ def _number(raw: Column) -> Column:
     return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
 
 
+def is_number(raw: Column) -> Column:
+    """Whether a cell holds a finite decimal number; false for NULL."""
+    return _number(raw).isNotNull()
+
+
 def quantity_out_of_range(raw: Column) -> Column:
     """Whether a cell holds a number that a 32-bit integer can't."""
     number = _number(raw)

@@ -12,7 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .operators import calendars, conform, ledger, weather
-from .plans import backfill, changes, demand, fetch, forecast, ingest, outlook, recovery, reports
+from .plans import (
+    backfill, changes, demand, fetch, forecast, ingest, outlook, prediction, recovery, reports, spelling, suspects)
 from .schema import (
     DEFAULT_CHUNK_DAYS, DEFAULT_EVENT_AREA, DEFAULT_LATITUDE, DEFAULT_LONGITUDE, TABLE_COLUMNS,
     WEATHER_COLUMNS)
@@ -296,6 +297,24 @@ def upload_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.upload_changes(t.daily_items_sale, t.upload_files, batch.validation, batch.sales)
 
 
+def suspect_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded quantities that were unreadable or are far from the item's usual."""
+    t = TableSet(spark, folder)
+    return suspects.suspect_quantities(t.upload_files, t.upload_lines, t.daily_items_sale)
+
+
+def unify_item_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted upload merged into a copy of the fact table in which each item has one
+    spelling. Table rows that another spelling displaced are written beside it."""
+    t = TableSet(spark, folder)
+    path = new_work_dir(spark, "daily_items_sale")
+    fact_table.create_sales_table(spark, path)
+    fact_table.write_sales_table(t.daily_items_sale, path)
+    spelling.unify_item_names(spark, path, t.upload_files, t.upload_lines,
+                              lambda rows: _report(rows, "unify_item_names", "displaced rows"))
+    return fact_table.read_sales_table(spark, path)
+
+
 # Run ledger --------------------------------------------------------------------------
 
 def run_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +376,12 @@ def demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.demand_outlook(TableSet(spark, folder).daily_items_sale)
 
 
+def prediction_input(spark: SparkSession, folder: str, area: str = DEFAULT_EVENT_AREA) -> DataFrame:
+    """Past sales and the coming 14 days, with calendar flags and each item's recent sales."""
+    t = TableSet(spark, folder)
+    return prediction.prediction_input(t.daily_items_sale, t.holiday_days, t.area_events, area)
+
+
 def fetch_apply_weather(spark: SparkSession, folder: str, fetcher: weather_source.Fetcher | None = None,
                         pause_s: float = 0.4) -> DataFrame:
     """Every accepted upload merged into a copy of the fact table, with the weather that the

@@ -308,7 +308,8 @@ def set_aside_bad_quantities(validation: DataFrame, keyed: DataFrame) -> DataFra
 
 def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None = None,
                 tz: str = DEFAULT_TIMEZONE, layouts: DataFrame | None = None,
-                cells: DataFrame | None = None, keyed: DataFrame | None = None) -> DataFrame:
+                cells: DataFrame | None = None, keyed: DataFrame | None = None,
+                keep_raw: bool = False) -> DataFrame:
     """Clean sale rows of every accepted upload, one per (file, day, item, variation id).
 
     Names are trimmed of Unicode whitespace (case and accents kept); a missing
@@ -317,7 +318,8 @@ def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None
     key the last by ``line_no`` wins and quantities are not summed.
 
     The lines are parsed once: acceptance is derived from the same keyed aggregate (its
-    shuffle is reused), so no second pass over the lines is needed.
+    shuffle is reused), so no second pass over the lines is needed. With ``keep_raw`` the
+    quantity's cell is kept as ``raw``.
     """
     if layouts is None:
         layouts = materialize(file_layouts(files, lines))
@@ -335,7 +337,8 @@ def parse_sales(files: DataFrame, lines: DataFrame, validation: DataFrame | None
         strip_whitespace(F.col("w.item_variation_name_raw")).alias("item_variation_name"),
         strip_whitespace(F.col("w.category_name_raw")).alias("category_name"),
         "variation_id",
-        coerce_quantity(F.col("w.quantity_raw")).alias("quantity"))
+        coerce_quantity(F.col("w.quantity_raw")).alias("quantity"),
+        *([F.col("w.quantity_raw").alias("raw")] if keep_raw else []))
 
 
 def conform_uploads(files: DataFrame, lines: DataFrame, tz: str = DEFAULT_TIMEZONE,
