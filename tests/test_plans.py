@@ -85,3 +85,15 @@ def test_day_rewrite_touches_only_its_months(spark, workdir):
     rows = fact_table.read_sales_table(spark, path)
     assert rows.count() == source.count()
     assert rows.filter("sale_day_manual = DATE'2023-01-15' AND is_holiday = 0").count() == 0
+
+
+def test_sales_are_read_without_the_raw_lines(spark):
+    t = jobs.TableSet(spark, data_dir("sf0.001"))
+    batch = jobs.ingest.prepare_uploads(t.upload_files, t.upload_lines)
+    assert batch.sales.inputFiles() == []
+
+
+def test_large_splits_are_parsed_by_more_tasks(spark, monkeypatch):
+    lines = jobs.TableSet(spark, data_dir("sf0.01")).upload_lines
+    monkeypatch.setattr(jobs.uploads, "LINES_PER_TASK", 1_000)
+    assert jobs.uploads.data_lines(lines).rdd.getNumPartitions() >= lines.count() / 1_000
