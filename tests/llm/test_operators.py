@@ -231,6 +231,6 @@ def test_connected_groups_of_chains_and_stars(spark):
 
 
 def test_common_words_are_counted_over_all_lines(spark):
-    docs = spark.createDataFrame([(i, f"crumble {i} alone{i} with word{i}") for i in range(40)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, f"crumble {i} alone{i} with word{i}") for i in range(330)], "doc_id long, text string")
     common = line_dedup.common_words(line_dedup.text_lines(docs))
     assert set(common) == {r[0] for r in spark.sql("SELECT explode(array(xxhash64('crumble'), xxhash64('with')))").collect()}
