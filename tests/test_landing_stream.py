@@ -43,6 +43,21 @@ def test_raw_files_survive_a_crash_in_the_middle(spark, workdir, monkeypatch):
     assert {(r.file_name, r.reason) for r in spark.read.parquet(rejected).collect()} == {("bad.csv", "bad_day"), ("huge.csv", "bad_quantity")}
 
 
+def test_many_files_are_listed_in_few_tasks(spark, workdir):
+    landing, table, rejected, checkpoint = (os.path.join(workdir, n) for n in ("landing", "t", "rejected", "checkpoint"))
+    os.makedirs(landing)
+    fact_table.create_sales_table(spark, table)
+    for i in range(150):
+        with open(os.path.join(landing, f"{i}_{i}_sales.csv"), "w", encoding="utf-8") as f:
+            f.write(f"date,item,qty\n1/1/2025,Scone {i},{i}")
+    query = csv_landing_stream.start_csv_landing_stream(spark, landing, table, rejected, checkpoint)
+    query.awaitTermination()
+    assert fact_table.read_sales_table(spark, table).count() == 150
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 150
+
+
 def test_older_weather_that_arrives_late_changes_nothing(spark, workdir):
     responses, table, days, log, checkpoint = (os.path.join(workdir, n) for n in ("responses", "t", "days", "log", "checkpoint"))
     sold = [(D(2025, 1, i), "Scone", "NA", 3) for i in (1, 2, 3)]
