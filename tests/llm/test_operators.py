@@ -234,3 +234,8 @@ def test_common_words_are_counted_over_all_lines(spark):
     docs = spark.createDataFrame([(i, f"crumble {i} alone{i} with word{i}") for i in range(330)], "doc_id long, text string")
     common = line_dedup.common_words(line_dedup.text_lines(docs))
     assert set(common) == {r[0] for r in spark.sql("SELECT explode(array(xxhash64('crumble'), xxhash64('with')))").collect()}
+
+
+def test_every_word_above_the_threshold_is_common(spark):
+    docs = spark.range(330).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 2100), i -> concat('word', i)), ' ') AS text")
+    assert len(line_dedup.common_words(line_dedup.text_lines(docs))) == 2100
