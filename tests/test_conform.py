@@ -2,8 +2,11 @@
 
 import datetime as dt
 
-from bakeline.functions.text import clean_header
+from pyspark.sql import functions as F
+
+from bakeline.functions.text import clean_header, split_fields
 from bakeline.operators import conform
+from bakeline.sources.uploads import data_lines
 
 from .uploads import at, upload
 
@@ -142,3 +145,12 @@ def test_header_names_are_cleaned(spark):
     names = spark.createDataFrame([(n,) for n in HEADER_NAMES], "name string")
     got = {r.name: r.header for r in names.select("name", clean_header(names.name).alias("header")).collect()}
     assert got == HEADER_NAMES
+
+
+def test_lines_with_and_without_quotes_split_alike(spark):
+    # Made-up lines: empty fields at both ends, and carriage returns within and after the text.
+    lines = [("a,b,,", ","), (",", ","), ("a|b|", "|"), ("\tb", "\t"), ('"a;b";c;', ";"), ('a"b;c', ";")]
+    rows = spark.createDataFrame(lines, "line string, delimiter string").select(split_fields(F.col("line"), F.col("delimiter")).alias("f")).collect()
+    assert [r.f for r in rows] == [["a", "b", "", ""], ["", ""], ["a", "b", ""], ["", "b"], ['"a;b"', "c", ""], ['a"b', "c"]]
+    ends = spark.createDataFrame([(1, 1, "a\r"), (1, 2, "a\rb\r"), (1, 3, "\r"), (1, 4, "a")], "file_id long, line_no long, line string")
+    assert {r.line_no: r.line for r in data_lines(ends).collect()} == {1: "a", 2: "a\rb", 4: "a"}

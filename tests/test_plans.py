@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from bakeline import jobs
+from bakeline.operators import conform
 from bakeline.sources import fact_table
 from bakeline.plans.upsert import split_by_months
 
@@ -97,3 +98,9 @@ def test_large_splits_are_parsed_by_more_tasks(spark, monkeypatch):
     lines = jobs.TableSet(spark, data_dir("sf0.01")).upload_lines
     monkeypatch.setattr(jobs.uploads, "LINES_PER_TASK", 1_000)
     assert jobs.uploads.data_lines(lines).rdd.getNumPartitions() >= lines.count() / 1_000
+
+
+def test_quantities_are_parsed_once(spark):
+    t = jobs.TableSet(spark, data_dir("sf0.001"))
+    sales = conform.conform_uploads(t.upload_files, t.upload_lines)[2]
+    assert "[eE][+-]" not in _plan(sales.select("quantity"))
