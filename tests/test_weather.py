@@ -109,3 +109,11 @@ def test_backfill_logs_failed_ranges_and_days(spark, caplog):
         jobs.backfill_weather(spark, data_dir("sf0.001"))
     failed = jobs.failed_chunks(spark, data_dir("sf0.001")).count()
     assert f"backfill_weather: {failed} failed weather requests" in caplog.text and "days given weather" in caplog.text
+
+
+def test_only_responses_of_the_runs_are_merged(spark):
+    payload = json.dumps({"hourly": {"time": ["2025-01-01T00:00"], "temperature_2m": [20.0]}})
+    rows = [(i, job, dt.datetime(2025, 1, 2), None, payload) for i, job in enumerate(["a", "b", None, "c"])]
+    fetches = spark.createDataFrame(rows, "fetch_id long, job_id string, fetched_at timestamp, error string, payload string")
+    files = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "c")], "file_id long, job_id string")
+    assert sorted(r.job_id for r in weather.merge_chunks(fetches, files).collect()) == ["a", "c"]
