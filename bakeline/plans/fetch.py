@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators.update import set_by_day
-from ..operators.weather import daily_weather, date_chunks
+from ..operators.weather import daily_weather, date_chunks, different_responses
 from ..schema import DEFAULT_LATITUDE, DEFAULT_LONGITUDE, DEFAULT_TIMEZONE, WEATHER_COLUMNS
 from ..sources.fact_table import create_sales_table, read_stored, write_sales_table
 from ..sources.weather import Fetcher, fetch_with_cache, http_fetcher, remembering, successful
@@ -73,7 +73,7 @@ def merge_with_weather(spark: SparkSession, table_path: str, files: DataFrame, l
     create_sales_table(spark, table_path)
     batch = prepare_uploads(files, lines, tz)
     batch.fetches = fetches(batch.sales, files) if callable(fetches) else fetches
-    daily = daily_weather(batch.fetches).checkpoint(eager=True)
+    daily = daily_weather(different_responses(batch.fetches)).checkpoint(eager=True)
     given = given_days(batch.sales, batch.fetches, daily).checkpoint(eager=True)
     days = given.groupBy("file_id").agg(F.count("*").alias("weather_days"))
     none = F.lit(None).cast("long")

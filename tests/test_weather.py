@@ -117,3 +117,12 @@ def test_only_responses_of_the_runs_are_merged(spark):
     fetches = spark.createDataFrame(rows, "fetch_id long, job_id string, fetched_at timestamp, error string, payload string")
     files = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "c")], "file_id long, job_id string")
     assert sorted(r.job_id for r in weather.merge_chunks(fetches, files).collect()) == ["a", "c"]
+
+
+def test_equal_responses_are_read_once(spark):
+    payload = json.dumps({"hourly": {"time": ["2025-01-01T00:00"], "temperature_2m": [20.0]}})
+    rows = [(i, "a", dt.datetime(2025, 1, 2), None, payload) for i in range(5)] + [(9, "b", dt.datetime(2025, 1, 1), None, payload)]
+    fetches = spark.createDataFrame(rows, "fetch_id long, job_id string, fetched_at timestamp, error string, payload string")
+    different = weather.different_responses(fetches)
+    assert sorted(r.fetch_id for r in different.collect()) == [4, 9]
+    assert weather.daily_weather(different).collect() == weather.daily_weather(fetches).collect()
