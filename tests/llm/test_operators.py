@@ -239,3 +239,12 @@ def test_common_words_are_counted_over_all_lines(spark):
 def test_every_word_above_the_threshold_is_common(spark):
     docs = spark.range(330).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 2100), i -> concat('word', i)), ' ') AS text")
     assert len(line_dedup.common_words(line_dedup.text_lines(docs))) == 2100
+
+
+def test_texts_of_lines_are_brought_together_in_parts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"crumble number {i % 200} with cream") for i in range(400)], "doc_id long, text string")
+    parts = []
+    monkeypatch.setattr(line_dedup, "written", lambda df, *_, **__: parts.append(df) or df)
+    distinct = line_dedup.different_lines(line_dedup.text_lines(docs)).collect()
+    assert len(distinct) == 200 and {(r.n, r.n_words) for r in distinct} == {(2, 5)}
+    assert len(parts) > 1 and all(0 < part.count() < 150 for part in parts)
