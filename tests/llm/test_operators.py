@@ -7,6 +7,7 @@ from array import array
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bakeline.llm import (bpe, components, fingerprints, license_scan, line_dedup, near_duplicates, preferences,
                           quality, secret_scan, source_mix, token_counts)
@@ -248,3 +249,11 @@ def test_texts_of_lines_are_brought_together_in_parts(spark, monkeypatch):
     distinct = line_dedup.different_lines(line_dedup.text_lines(docs)).collect()
     assert len(distinct) == 200 and {(r.n, r.n_words) for r in distinct} == {(2, 5)}
     assert len(parts) > 1 and all(0 < part.count() < 150 for part in parts)
+
+
+def test_different_lines_hold_a_small_code_for_each_word(spark):
+    docs = spark.createDataFrame([(1, "the quick brown fox jumps over the lazy dog")], "doc_id long, text string")
+    distinct = line_dedup.different_lines(line_dedup.text_lines(docs))
+    assert distinct.schema["codes"].dataType.simpleString() == "array<smallint>"
+    row = distinct.select("codes", line_dedup.code_letters(F.col("codes")).alias("letters")).first()
+    assert len(row.letters) == len(row.codes) == 9 and row.letters[0] == row.letters[6] and len(set(row.letters)) == 8

@@ -4,6 +4,7 @@ import os
 import random
 
 import corpus_pipeline
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 from bakeline.llm import frames
@@ -51,3 +52,9 @@ def test_temporary_tables_are_deleted_but_for_those_that_outlive_them(spark):
         assert [os.path.exists(f) for f in folders] == [False, True]
         kept = frames.written(rows, "kept", outlives=True)
     assert not os.path.exists(folders[1]) and kept.count() == 3
+
+
+def test_written_tables_are_compressed_with_zstd(spark):
+    table = frames.written(spark.range(10), "numbers")
+    parts = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in table.inputFiles()]
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
